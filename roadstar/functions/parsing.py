@@ -29,26 +29,28 @@ _INT_MAX = 2147483647
 def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
     """Date in the first layout that fits, after stripping; else null.
 
-    Layouts that carry a time of day keep only the date.
+    Layouts that carry a time of day keep only the date. A layout is only
+    tried on texts that contain its separators, which gives the same result
+    as trying them all in order while sparing the parser most failures.
     """
     s = strip(null_markers(c))
     tries = []
     for fmt in formats or DATE_FORMATS:
-        if "H" in fmt:
-            tries.append(F.to_date(F.try_to_timestamp(s, F.lit(fmt))))
-        else:
-            tries.append(F.try_to_date(s, fmt))
+        parsed = F.to_date(F.try_to_timestamp(s, F.lit(fmt))) if "H" in fmt else F.try_to_date(s, fmt)
+        guard = F.lit(True)
+        for sep in sorted({ch for ch in fmt if not ch.isalpha()}):
+            guard = guard & F.instr(s, sep).cast("boolean")
+        for sep in sorted({" ", ":", "/", "-"} - {ch for ch in fmt if not ch.isalpha()}):
+            guard = guard & ~F.instr(s, sep).cast("boolean")
+        tries.append(F.when(guard, parsed))
     return F.coalesce(*tries)
 
 
 def parse_time(c: Column | str) -> Column:
     """``H:m:s`` with hour 0-23 and minute and second 0-59, as ``HH:mm:ss``."""
     s = strip(null_markers(c))
-    h = F.regexp_extract(s, TIME_PATTERN, 1)
-    m = F.regexp_extract(s, TIME_PATTERN, 2)
-    sec = F.regexp_extract(s, TIME_PATTERN, 3)
-    ok = s.rlike(TIME_PATTERN) & (h.cast("int") < 24) & (m.cast("int") < 60) & (sec.cast("int") < 60)
-    return F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(sec, 2, "0")))
+    parsed = F.try_to_timestamp(s, F.lit("H:m:s"))
+    return F.when(s.rlike(TIME_PATTERN), F.date_format(parsed, "HH:mm:ss"))
 
 
 def coerce_count(c: Column | str) -> Column:

@@ -14,7 +14,12 @@ WHITE_SPACE_CLASS = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_OUTER_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove outer Unicode white space, tabs included."""
-    return F.regexp_replace(_col(c), _OUTER_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def null_markers(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ frames. Rows are then split by outcome: clean, undated or overflowing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstar.functions import (
@@ -35,8 +35,15 @@ OK, NO_DATE, OVERFLOW = "ok", "no_date", "overflow"
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per file position; repeated landings of a position are copies."""
-    return df.dropDuplicates(POSITION)
+    """One row per file position, the earliest landed copy.
+
+    The rows shuffle on the position, which is also the key of the
+    anti-join against stored positions that follows, so both share one
+    shuffle of the landed rows.
+    """
+    order = [F.col("ingested_at")] if "ingested_at" in df.columns else [F.lit(1)]
+    first = Window.partitionBy(*POSITION).orderBy(*order)
+    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def conform_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -21,13 +21,17 @@ def assign_dense_keys(
     key_col: str,
     base: int | Column = 0,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
+    partition_cols: list[str] | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = base + 1, 2, ... in ascending ``order_cols`` order.
 
     The order columns must be unique per row and the last one integral. Keys
     are dense, with no gaps or repeats, and equal for any partitioning of the
-    input.
+    input. With ``partition_cols`` (a prefix of ``order_cols``) numbering
+    restarts at base + 1 for each of their values, which ranks rows within
+    a group without sending a whole group through one task.
     """
+    partition_cols = partition_cols or []
     *prefix, last = order_cols
     bucket = prefix + ["_key_bucket"]
     staged = df.withColumn("_key_bucket", F.shiftright(F.col(last).cast("long"), bucket_bits))
@@ -39,7 +43,11 @@ def assign_dense_keys(
     # so its running total is cheap even in one task. It is computed from the
     # numbered rows so that both branches share one shuffle of the input.
     sizes = numbered.groupBy(*bucket).agg(F.max("_key_rank").alias("_key_size"))
-    running = Window.orderBy(*[F.col(c) for c in bucket]).rowsBetween(Window.unboundedPreceding, -1)
+    running = (
+        Window.partitionBy(*partition_cols)
+        .orderBy(*[F.col(c) for c in bucket])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = sizes.select(*bucket, F.coalesce(F.sum("_key_size").over(running), F.lit(0)).alias("_key_offset"))
 
     base_col = base if isinstance(base, Column) else F.lit(base)

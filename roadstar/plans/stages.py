@@ -42,7 +42,7 @@ class LoadResult:
     members: dict[str, int]
 
 
-def _rejects(df: DataFrame, stage: str, error_type: F.Column | str, payload: F.Column) -> DataFrame:
+def reject_rows(df: DataFrame, stage: str, error_type: F.Column | str, payload: F.Column) -> DataFrame:
     et = F.lit(error_type) if isinstance(error_type, str) else error_type
     return df.select(
         F.lit(stage).alias("stage"),
@@ -90,7 +90,7 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame) -> TransformResult:
 
     if counts.get(NO_DATE, 0) or counts.get(OVERFLOW, 0):
         bad = staged.where(F.col("outcome") != OK)
-        wh.append("rejects", _rejects(bad, "transform", F.col("outcome"), F.col("raw_record")))
+        wh.append("rejects", reject_rows(bad, "transform", F.col("outcome"), F.col("raw_record")))
 
     if counts.get(OK, 0):
         base = wh.max_value("silver", "id")
@@ -147,7 +147,7 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     done = wh.read("rejects").where((F.col("stage") == "load")).select(*POSITION)
     missing = missing.join(done, POSITION, "left_anti")
     payload = F.to_json(F.struct("id", "uf", "municipio", "br", "km"), {"ignoreNullFields": "false"})
-    wh.append("rejects", _rejects(missing, "load", "no_location", payload))
+    wh.append("rejects", reject_rows(missing, "load", "no_location", payload))
     n_missing = silver.where(F.col("uf").isNull()).count()
 
     refresh_summaries(wh)
