@@ -34,6 +34,16 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "fato_acidente": model.FACT_SCHEMA,
     "mv_resumo_uf_ano": model.SUMMARY_STATE_YEAR_SCHEMA,
     "mv_top_causas": model.SUMMARY_CAUSE_YEAR_SCHEMA,
+    "message_log": T.StructType([
+        T.StructField("message_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("handled_at", T.TimestampType()),
+    ]),
+    "state_counts": T.StructType([
+        T.StructField("uf", T.StringType()),
+        T.StructField("accidents", T.LongType()),
+        T.StructField("deaths", T.LongType()),
+    ]),
     "load_state": T.StructType([
         T.StructField("run_id", T.StringType()),
         T.StructField("max_silver_id", T.LongType()),
@@ -41,7 +51,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-SUMMARY_TABLES = ("mv_resumo_uf_ano", "mv_top_causas")
+SUMMARY_TABLES = ("mv_resumo_uf_ano", "mv_top_causas", "state_counts")
 
 _POINTER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
