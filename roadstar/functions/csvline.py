@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from roadstar.functions.text import _col
 
-# One field after the line start or a ';': a quoted run (quotes doubled
-# inside) or any text up to the next ';'. Possessive quantifiers keep the
-# match linear on long free-text fields.
-FIELD_PATTERN = r'(?:^|;)("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
+# One field starting at the line start or right after a ';': a quoted run
+# (quotes doubled inside) or any text up to the next ';'. The separator is
+# matched by a lookbehind, not consumed, so an empty first field does not
+# hide the field after it. Possessive quantifiers keep the match linear on
+# long free-text fields.
+FIELD_PATTERN = r'(?<=^|;)("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
 
 
 def decode_latin1(c: Column | str) -> Column:

@@ -59,21 +59,24 @@ def foreign_key_violations(wh: Warehouse) -> DataFrame:
 
 
 def unique_key_violations(wh: Warehouse) -> DataFrame:
-    """Per table and key, repeated key values (nulls equal) and null keys."""
+    """Per table and key, repeated key values (nulls equal) and null keys.
+
+    One grouping by the key gives both counts: groups of more than one row
+    are repeated keys, and the required columns are part of the key, so the
+    rows with a null there are summed per group.
+    """
     parts = []
     for table, keys, required in UNIQUE_KEYS:
-        df = wh.read(table)
-        dup = (
-            df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1).alias("duplicate_keys"))
-        )
         nulls = F.lit(False)
         for c in required:
             nulls = nulls | F.col(c).isNull()
-        null_count = df.agg(F.count_if(nulls).alias("null_keys"))
+        grouped = wh.read(table).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(nulls).alias("nulls")
+        )
         parts.append(
-            dup.unionByName(null_count.select(F.lit(None).cast("long").alias("duplicate_keys")), allowMissingColumns=True)
-            .agg(F.max("duplicate_keys").alias("duplicate_keys"), F.max("null_keys").alias("null_keys"))
-            .select(
+            grouped.agg(
+                F.count_if(F.col("n") > 1).alias("duplicate_keys"), F.sum("nulls").alias("null_keys")
+            ).select(
                 F.lit(table).alias("table_name"),
                 F.lit(",".join(keys)).alias("key_columns"),
                 F.coalesce(F.col("duplicate_keys"), F.lit(0)).cast("long").alias("duplicate_keys"),

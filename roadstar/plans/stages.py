@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadstar.model import EXPECTED_COLUMNS
@@ -84,9 +84,12 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame) -> TransformResult:
     # One pass over the input: the cleaned rows are written once and both
     # silver and the rejects are read from that copy.
     scratch = wh.scratch("transform")
-    cleaned.write.parquet(scratch)
+    seen = Observation("transform")
+    cleaned.observe(
+        seen, *[F.count_if(F.col("outcome") == o).alias(o) for o in (OK, NO_DATE, OVERFLOW)]
+    ).write.parquet(scratch)
     staged = spark.read.parquet(scratch)
-    counts = {r["outcome"]: r["n"] for r in staged.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {o: int(seen.get.get(o) or 0) for o in (OK, NO_DATE, OVERFLOW)}
 
     if counts.get(NO_DATE, 0) or counts.get(OVERFLOW, 0):
         bad = staged.where(F.col("outcome") != OK)

@@ -99,8 +99,10 @@ def drain(wh: Warehouse, messages: DataFrame, n: int) -> None:
             F.count(F.lit(1)).alias("k"), F.max(order).alias("last")
         ).first()
         if last["k"] == n:
-            bound = F.struct(F.lit(last["last"]["published_at"]), F.lit(last["last"]["message_id"]))
-            take = pending.where(order <= bound)
+            ts, mid = F.lit(last["last"]["published_at"]), F.lit(last["last"]["message_id"])
+            take = pending.where(
+                (F.col("published_at") < ts) | ((F.col("published_at") == ts) & (F.col("message_id") <= mid))
+            )
     handle_messages(wh, take)
 
 

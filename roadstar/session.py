@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC instants, adaptive execution (runtime
 # broadcast decisions from real sizes, partition coalescing, skew-join
 # splitting) and no web UI. The cleaner types 29 columns in one projection,
-# whose generated code exceeds the default method-size limit; a higher limit
-# keeps it in whole-stage code generation (about twice as fast).
+# whose fused code is larger than the JVM compiles; with the method limit at
+# the JVM's own (8000 bytes) that projection falls back to split, compiled
+# expression code while the rest of the plan keeps whole-stage code
+# generation.
 JOB_SETTINGS = {
-    "spark.sql.codegen.hugeMethodLimit": "200000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

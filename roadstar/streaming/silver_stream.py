@@ -44,13 +44,21 @@ def publish(messages: DataFrame, queue_dir: str, slices: int = 1) -> int:
     """Write messages into ``queue_dir`` in publication order.
 
     Messages are cut into ``slices`` consecutive ranges of publication time,
-    each written as its own folder (``slice=00000``, ...) after the previous
-    one, so a file stream reads earlier messages first. Slice bounds come
-    from approximate quantiles, so no global sort is needed.
+    each written as one file in its own folder (``slice=00000``, ...) after
+    the previous one, so a file stream reads earlier messages first; inside
+    a micro-batch the earliest message wins anyway. Slice bounds come from
+    approximate quantiles, so no global sort is needed; choose ``slices`` so
+    that one slice fits a single task.
     """
     rows = messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
+
+    def write(part: DataFrame, i: int) -> None:
+        part.coalesce(1).sortWithinPartitions("published_at", "message_id").write.mode("append").parquet(
+            f"{queue_dir}/slice={i:05d}"
+        )
+
     if slices <= 1:
-        rows.write.mode("append").parquet(f"{queue_dir}/slice=00000")
+        write(rows, 0)
         return 1
     micros = F.unix_micros("published_at").cast("double")
     qs = [i / slices for i in range(1, slices)]
@@ -64,7 +72,7 @@ def publish(messages: DataFrame, queue_dir: str, slices: int = 1) -> int:
             cond = cond & (micros > F.lit(lo))
         if hi is not None:
             cond = cond & (micros <= F.lit(hi))
-        rows.where(cond).write.mode("append").parquet(f"{queue_dir}/slice={i:05d}")
+        write(rows.where(cond), i)
         written += 1
     return written
 
