@@ -18,12 +18,17 @@ from roadstar.model import CONDITION_COLUMNS, DETAIL_COLUMNS, FACT_MEASURES, LOC
 from roadstar.operators.keys import null_safe_condition
 
 # Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it is small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count proves it is small.
+
+    ``rows`` is a known count (for a dimension, its largest dense key);
+    otherwise the rows are counted.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_keys(silver: DataFrame, dim_time: DataFrame, dim_cause: DataFrame, dim_type: DataFrame) -> DataFrame:
@@ -75,7 +80,9 @@ def project_fact(keyed: DataFrame) -> DataFrame:
     )
 
 
-def summary_state_year(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
+def summary_state_year(
+    fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame, time_rows: int | None = None
+) -> DataFrame:
     """Accidents, deaths, injuries and vehicles by (ano, uf), with mean deaths.
 
     The fact is first reduced to one row per (time, location) key pair.
@@ -84,7 +91,7 @@ def summary_state_year(fact: DataFrame, dim_time: DataFrame, dim_location: DataF
         F.count(F.lit(1)).alias("n"),
         *[F.sum(c).alias(c) for c in ["mortos", "feridos_graves", "feridos_leves", "veiculos"]],
     )
-    t = broadcast_if_small(dim_time.select("sk_tempo", "ano"))
+    t = broadcast_if_small(dim_time.select("sk_tempo", "ano"), rows=time_rows)
     loc = dim_location.select("sk_localizacao", "uf")
     grouped = (
         partial.join(t, "sk_tempo", "inner")
@@ -109,14 +116,16 @@ def summary_state_year(fact: DataFrame, dim_time: DataFrame, dim_location: DataF
     )
 
 
-def summary_cause_year(fact: DataFrame, dim_time: DataFrame, dim_cause: DataFrame) -> DataFrame:
+def summary_cause_year(
+    fact: DataFrame, dim_time: DataFrame, dim_cause: DataFrame, time_rows: int | None = None
+) -> DataFrame:
     """Accidents and deaths by (ano, cause); facts with no cause are left out."""
     partial = (
         fact.where(F.col("sk_causa").isNotNull())
         .groupBy("sk_tempo", "sk_causa")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("mortos").alias("mortos"))
     )
-    t = broadcast_if_small(dim_time.select("sk_tempo", "ano"))
+    t = broadcast_if_small(dim_time.select("sk_tempo", "ano"), rows=time_rows)
     c = dim_cause.select("sk_causa", "causa_acidente", "categoria_causa")
     grouped = (
         partial.join(t, "sk_tempo", "inner")

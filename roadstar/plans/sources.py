@@ -95,12 +95,19 @@ def scan_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Bronze ---------------------------------------------------------------------------
 
-def land_lines(wh: Warehouse, lines: DataFrame, files: DataFrame, years: list[int] | None = None) -> int:
+def land_lines(
+    wh: Warehouse,
+    lines: DataFrame,
+    files: DataFrame,
+    years: list[int] | None = None,
+    max_records: int | None = None,
+) -> int:
     """Ingestion stage: land readable lines of the requested years as bronze.
 
     Missing or empty files and over-long lines are recorded as rejects.
-    Positions already in bronze are skipped, so a rerun adds nothing.
-    Returns the number of rows landed.
+    Positions already in bronze are skipped, so a rerun adds nothing. With
+    ``max_records`` only the first that many readable lines of each file are
+    landed (null or 0: all). Returns the number of rows landed.
     """
     years = years or all_years(files)
     rows = resolve_and_record(wh, lines, files, years)
@@ -112,11 +119,13 @@ def land_lines(wh: Warehouse, lines: DataFrame, files: DataFrame, years: list[in
     wh.append("rejects", reject_rows(bad.join(done_bad, POSITION, "left_anti"), "ingestion", "bad_line", F.col("line")))
 
     docs = yf.bronze_documents(lines, files)
-    fresh = docs.join(wh.read("bronze").select(*POSITION), POSITION, "left_anti")
+    if max_records:
+        ranked = assign_dense_keys(docs, POSITION, "_rank", partition_cols=["source_file"])
+        docs = ranked.where(F.col("_rank") <= max_records).drop("_rank")
+    fresh = docs.join(wh.read_files("bronze", readable).select(*POSITION), POSITION, "left_anti")
     base = wh.max_value("bronze", "id")
     landed = assign_dense_keys(fresh, POSITION, "id", base).withColumn("ingested_at", F.current_timestamp())
-    wh.append("bronze", landed, sort_by=["id"])
-    return wh.max_value("bronze", "id") - base
+    return wh.append("bronze", landed, sort_by=["id"])
 
 
 def ingest_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +148,7 @@ def land_rows(wh: Warehouse, rows: DataFrame) -> int:
     docs = distinct_positions(rows).select(*POSITION, doc.alias("raw_data"), "ingested_at")
     fresh = docs.join(wh.read("bronze").select(*POSITION), POSITION, "left_anti")
     base = wh.max_value("bronze", "id")
-    wh.append("bronze", assign_dense_keys(fresh, POSITION, "id", base), sort_by=["id"])
-    return wh.max_value("bronze", "id") - base
+    return wh.append("bronze", assign_dense_keys(fresh, POSITION, "id", base), sort_by=["id"])
 
 
 def land_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,19 @@ def reject_rows(df: DataFrame, stage: str, error_type: F.Column | str, payload:
     )
 
 
-def decided_positions(wh: Warehouse) -> DataFrame:
-    """Positions already stored in silver or rejected by the transform stage."""
-    silver = wh.read("silver").select(*POSITION)
-    rejected = wh.read("rejects").where(
+def batch_files(rows: DataFrame) -> list[str]:
+    """The yearly files a batch touches: a handful, one per year at most."""
+    return [r[0] for r in rows.select("source_file").distinct().collect()]
+
+
+def decided_positions(wh: Warehouse, files: list[str] | None = None) -> DataFrame:
+    """Positions already stored in silver or rejected by the transform stage.
+
+    With ``files`` only those yearly files are read, so the check costs what
+    the batch touches rather than the whole silver table.
+    """
+    silver = wh.read_files("silver", files).select(*POSITION)
+    rejected = wh.read_files("rejects", files).where(
         (F.col("stage") == "transform") & F.col("source_row").isNotNull()
     ).select(*POSITION)
     return silver.unionByName(rejected)
@@ -78,7 +87,7 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame) -> TransformResult:
         *POSITION,
         *[F.col(c).cast("string") if c in present else F.lit(None).cast("string").alias(c) for c in EXPECTED_COLUMNS],
     )
-    fresh = raw.join(decided_positions(wh), POSITION, "left_anti")
+    fresh = raw.join(decided_positions(wh, batch_files(raw)), POSITION, "left_anti")
     cleaned = clean_records(fresh)
 
     # One pass over the input: the cleaned rows are written once and both
@@ -124,15 +133,16 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     if top is None:
         return LoadResult(0, 0, {})
 
+    # Keys are dense from 1, so a dimension's largest key is its row count.
     members: dict[str, int] = {}
+    sizes: dict[str, int] = {}
     for spec in DIMENSIONS:
-        existing = wh.read(spec.table)
         base = wh.max_value(spec.table, spec.key)
-        fresh = new_members(silver, existing, spec, base).drop("first_id")
-        wh.append(spec.table, fresh, sort_by=[spec.key])
-        members[spec.table] = wh.max_value(spec.table, spec.key) - base
+        fresh = new_members(silver, wh.read(spec.table), spec, base).drop("first_id")
+        members[spec.table] = wh.append(spec.table, fresh, sort_by=[spec.key])
+        sizes[spec.table] = base + members[spec.table]
 
-    dims = {spec.table: broadcast_if_small(wh.read(spec.table)) for spec in DIMENSIONS}
+    dims = {spec.table: broadcast_if_small(wh.read(spec.table), rows=sizes[spec.table]) for spec in DIMENSIONS}
     keyed = attach_keys(silver, dims)
     facts = project_fact(keyed)
 
@@ -143,17 +153,15 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     fact_rows = assign_dense_keys(facts, ["source_id"], "sk_acidente", fact_base).withColumn(
         "loaded_at", F.current_timestamp()
     )
-    wh.append("fato_acidente", fact_rows, sort_by=["sk_acidente"])
-    n_facts = wh.max_value("fato_acidente", "sk_acidente") - fact_base
+    n_facts = wh.append("fato_acidente", fact_rows, sort_by=["sk_acidente"])
 
     missing = silver.where(F.col("uf").isNull())
     done = wh.read("rejects").where((F.col("stage") == "load")).select(*POSITION)
     missing = missing.join(done, POSITION, "left_anti")
     payload = F.to_json(F.struct("id", "uf", "municipio", "br", "km"), {"ignoreNullFields": "false"})
-    wh.append("rejects", reject_rows(missing, "load", "no_location", payload))
-    n_missing = silver.where(F.col("uf").isNull()).count()
+    n_missing = wh.append("rejects", reject_rows(missing, "load", "no_location", payload))
 
-    refresh_summaries(wh)
+    refresh_summaries(wh, time_rows=sizes["dim_tempo"])
     state = wh.spark.createDataFrame(
         [(run_id, int(top), datetime.now(timezone.utc))], wh.schema("load_state")
     )
@@ -161,12 +169,16 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     return LoadResult(n_facts, n_missing, members)
 
 
-def refresh_summaries(wh: Warehouse) -> None:
+def refresh_summaries(wh: Warehouse, time_rows: int | None = None) -> None:
     """Recompute both summaries from the whole fact and publish new versions."""
     fact = wh.read("fato_acidente")
     dim_time = wh.read("dim_tempo")
-    wh.replace_summary("mv_resumo_uf_ano", summary_state_year(fact, dim_time, wh.read("dim_localizacao")))
-    wh.replace_summary("mv_top_causas", summary_cause_year(fact, dim_time, wh.read("dim_causa")))
+    if time_rows is None:
+        time_rows = wh.max_value("dim_tempo", "sk_tempo")
+    wh.replace_summary(
+        "mv_resumo_uf_ano", summary_state_year(fact, dim_time, wh.read("dim_localizacao"), time_rows)
+    )
+    wh.replace_summary("mv_top_causas", summary_cause_year(fact, dim_time, wh.read("dim_causa"), time_rows))
 
 
 class QualityGateError(RuntimeError):

@@ -13,8 +13,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +52,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 SUMMARY_TABLES = ("mv_resumo_uf_ano", "mv_top_causas", "state_counts")
 
+# Tables stored in one folder per yearly file, so that checks for positions
+# already stored read only the files a new batch touches.
+PARTITIONED_BY_FILE = ("bronze", "silver")
+
 _POINTER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
@@ -72,13 +75,19 @@ class Warehouse:
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
+    def _fs(self, path: str):
+        sc = self.spark.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        hpath, fs = self._fs(path)
+        return bool(fs.exists(hpath))
+
     def _read_path(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if not self.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
         """The table's rows; an empty frame if nothing was ever written."""
@@ -86,12 +95,28 @@ class Warehouse:
             return self._read_summary(name)
         return self._read_path(self.path(name), self.schema(name))
 
-    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Append rows, optionally sorted within files for min/max skipping."""
+    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> int:
+        """Append rows, optionally sorted within files for min/max skipping.
+
+        Returns the number of rows written, observed during the write itself.
+        """
         out = df.select([F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("append").parquet(self.path(name))
+        seen = Observation(f"append-{name}")
+        writer = out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
+        if name in PARTITIONED_BY_FILE:
+            writer = writer.partitionBy("source_file")
+        writer.parquet(self.path(name))
+        return int(seen.get.get("rows") or 0)
+
+    def read_files(self, name: str, files: list[str] | None) -> DataFrame:
+        """A table's rows of the given yearly files only (all when ``None``).
+
+        For tables stored per file this reads only those files' folders.
+        """
+        df = self.read(name)
+        return df if files is None else df.where(F.col("source_file").isin(files))
 
     def max_value(self, name: str, column: str) -> int:
         """Largest value of a key column, 0 for an empty table."""
@@ -135,9 +160,7 @@ class Warehouse:
         """Delete a scratch folder that this warehouse created."""
         if not path.startswith(self.path("_scratch/")):
             raise ValueError(f"not a scratch folder of this warehouse: {path}")
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs = self._fs(path)
         fs.delete(hpath, True)
 
     # Views ------------------------------------------------------------------

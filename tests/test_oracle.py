@@ -73,3 +73,61 @@ def test_row_keys(spark, odd_dir):
     assert_same(star.lookup_condition(spark, odd_dir), star_sql.LOOKUP_CONDITION_SQL, odd_dir)
     assert_same(star.location_key(spark, odd_dir), star_sql.LOCATION_KEY_SQL, odd_dir)
     assert_same(star.fill_unknown(spark, odd_dir), star_sql.FILL_UNKNOWN_SQL, odd_dir)
+
+
+def _audit_cases():
+    from roadstar.plans import analytics, audit_sql, incremental, monitoring, sources
+
+    return [
+        (sources.normalize_names, audit_sql.NORMALIZE_NAMES_SQL),
+        (sources.head_per_file, audit_sql.HEAD_PER_FILE_SQL),
+        (incremental.assign_keys, audit_sql.ASSIGN_KEYS_SQL),
+        (sources.message_redelivery_audit, audit_sql.MESSAGE_REDELIVERY_AUDIT_SQL),
+        (monitoring.error_counts, audit_sql.ERROR_COUNTS_SQL),
+        (monitoring.stage_durations, audit_sql.STAGE_DURATIONS_SQL),
+        (monitoring.last_success, audit_sql.LAST_SUCCESS_SQL),
+        (analytics.critical_stretches, audit_sql.CRITICAL_STRETCHES_SQL),
+        (analytics.riskiest_hours, audit_sql.RISKIEST_HOURS_SQL),
+        (analytics.deaths_by_weekday_phase, audit_sql.DEATHS_BY_WEEKDAY_PHASE_SQL),
+        (analytics.weather_severity, audit_sql.WEATHER_SEVERITY_SQL),
+        (analytics.late_report_lag, audit_sql.LATE_REPORT_LAG_SQL),
+        (analytics.duplicate_row_audit, audit_sql.DUPLICATE_ROW_AUDIT_SQL),
+        (analytics.reconcile_layers, audit_sql.RECONCILE_LAYERS_SQL),
+    ]
+
+
+@pytest.mark.parametrize("case", range(14))
+def test_audit_jobs(spark, odd_dir, case):
+    job, sql = _audit_cases()[case]
+    assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_approximate_jobs_within_bounds(spark, odd_dir):
+    import duckdb
+
+    from roadstar.model import RAW_VALUE_COLUMNS
+    from roadstar.plans import analytics, monitoring, silver_sql
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW accident_rows AS SELECT * FROM '{odd_dir}/accident_rows.parquet'")
+    exact = {c: con.execute(f"SELECT count(DISTINCT {c}) FROM accident_rows").fetchone()[0] for c in RAW_VALUE_COLUMNS}
+    for r in analytics.column_profile_approx(spark, odd_dir).collect():
+        assert abs(r["approx_distinct"] - exact[r["column_name"]]) <= 0.05 * exact[r["column_name"]]
+    locs = dict(con.execute(
+        f"SELECT uf, count(DISTINCT (municipio, br, km)) FROM ({silver_sql.SILVER_SQL}) WHERE uf IS NOT NULL GROUP BY uf"
+    ).fetchall())
+    for r in analytics.distinct_locations_approx(spark, odd_dir).collect():
+        assert abs(r["approx_locations"] - locs[r["uf"]]) <= 0.02 * locs[r["uf"]]
+    con.execute(f"CREATE VIEW run_log AS SELECT * FROM '{odd_dir}/run_log.parquet'")
+    for r in monitoring.stage_duration_quantiles(spark, odd_dir).collect():
+        durations = [x[0] for x in con.execute(
+            "SELECT duration_s FROM (SELECT DISTINCT * FROM run_log) WHERE duration_s IS NOT NULL AND stage = ? "
+            "ORDER BY duration_s", [r["stage"]]).fetchall()]
+        n = len(durations)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            import math
+
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, d in enumerate(durations) if d == v]
+            assert any(abs(rk - target) <= 0.01 * n + 1 for rk in ranks)

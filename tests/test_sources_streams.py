@@ -142,3 +142,36 @@ def test_stream_restart_and_replay_add_nothing(spark):
     assert wh.read("silver").count() == 2
     reasons = sorted(r["error_type"] for r in wh.read("rejects").collect())
     assert reasons == ["bad_message", "no_date"]
+
+
+def test_files_on_disk_keep_bytes_and_line_numbers(spark, tmp_path):
+    from roadstar.sources.files import read_lines, split_header
+
+    body = ["id;uf;municipio", "1;PR;São José", "", '2;" sp ";"A;B"', "3;MG;Açaí"] * 3
+    for year in (2021, 2022):
+        (tmp_path / f"acidentes_{year}.csv").write_bytes("\n".join(body).encode("latin-1") + b"\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")  # many splits per file
+    try:
+        got = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["source_file"], {})[r["line_no"]] = bytes(r["line"]).decode("latin-1")
+    for year in (2021, 2022):
+        assert by_file[f"acidentes_{year}.csv"] == {i + 1: t for i, t in enumerate(body)}
+    data, catalogue = split_header(read_lines(spark, str(tmp_path)), years=[2020, 2021, 2022])
+    heads = {r["source_file"]: r["header"] for r in catalogue.collect()}
+    assert heads == {"acidentes_2020.csv": None, "acidentes_2021.csv": "id;uf;municipio",
+                     "acidentes_2022.csv": "id;uf;municipio"}
+    assert data.count() == 2 * (len(body) - 1)
+
+
+def test_head_per_file_limits_each_file(spark):
+    files = catalogue(spark, [("acidentes_2021.csv", 2021, "uf"), ("acidentes_2022.csv", 2022, "uf")])
+    text = lines(spark, [(f, n, "PR") for f in ("acidentes_2021.csv", "acidentes_2022.csv") for n in range(2, 7)])
+    wh = Warehouse(spark, run_folder(spark, "head"))
+    assert land_lines(wh, text, files, max_records=2) == 4
+    got = sorted((r["source_file"], r["source_row"]) for r in wh.read("bronze").collect())
+    assert got == [("acidentes_2021.csv", 2), ("acidentes_2021.csv", 3), ("acidentes_2022.csv", 2), ("acidentes_2022.csv", 3)]
