@@ -211,17 +211,31 @@ def register_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Quality ----------------------------------------------------------------------
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results of the three post-load checks; raises if any fails."""
-    wh = star_warehouse(spark, data_dir, "quality_gate")
-    run_id = uuid.uuid4().hex
+def run_quality(wh: Warehouse, run_id: str | None = None, raise_on_failure: bool = True) -> list:
+    """Run the three post-load checks, log the quality stage, then fail once.
+
+    All checks run whatever their outcome; a failure raises one
+    ``QualityGateError`` naming every failed check with its own count.
+    """
+    run_id = run_id or uuid.uuid4().hex
     start = time.time()
-    checks = quality_checks(wh)
-    rows = checks.collect()
+    rows = quality_checks(wh).collect()  # three rows
     failed = sum(1 for r in rows if not r["passed"])
     wh.log_stage(run_id, "quality", failed, time.time() - start, failed == 0)
-    enforce_quality(rows)
-    return checks
+    if raise_on_failure:
+        enforce_quality(rows)
+    return rows
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of the three post-load checks, one row per check.
+
+    The failed quality stage is logged; the rows are returned rather than
+    raised so that a failing gate can be inspected (``run_quality`` raises).
+    """
+    wh = star_warehouse(spark, data_dir, "quality_gate")
+    rows = run_quality(wh, raise_on_failure=False)
+    return spark.createDataFrame([tuple(r) for r in rows], "check_name string, observed bigint, passed boolean")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
