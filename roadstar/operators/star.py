@@ -181,3 +181,28 @@ __all__ = [
     "summary_cause_year",
     "summary_state_year",
 ]
+
+
+def monthly_trend(fact: DataFrame, dim_time: DataFrame, time_rows: int | None = None) -> DataFrame:
+    """Accidents, deaths, injured and vehicles per calendar month.
+
+    The fact is reduced to one row per date key before the time dimension is
+    joined, so the shuffle carries at most one row per day.
+    """
+    partial = fact.groupBy("sk_tempo").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("mortos").alias("mortos"),
+        F.sum(F.col("feridos_graves") + F.col("feridos_leves")).alias("feridos"),
+        F.sum("veiculos").alias("veiculos"),
+    )
+    t = broadcast_if_small(dim_time.select("sk_tempo", "ano", "mes", "nome_mes"), rows=time_rows)
+    grouped = partial.join(t, "sk_tempo", "inner").groupBy("ano", "mes", "nome_mes").agg(
+        F.sum("n").alias("accidents"),
+        F.sum("mortos").alias("deaths"),
+        F.sum("feridos").alias("injured"),
+        F.sum("veiculos").alias("vehicles"),
+    )
+    return grouped.select(
+        F.col("ano").cast("int"), F.col("mes").cast("int"), "nome_mes",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["accidents", "deaths", "injured", "vehicles"]],
+    )

@@ -111,10 +111,11 @@ FROM (SELECT coalesce(condicao_metereologica, 'Ignorado') AS condicao_metereolog
 LATE_REPORT_LAG_SQL = f"""
 SELECT s.source_file, regexp_extract(s.source_file, '(\\d{{4}})', 1)::INT AS file_year,
        count(*)::BIGINT AS dated_rows,
-       count(*) FILTER (WHERE year(data_inversa) < regexp_extract(s.source_file, '(\\d{{4}})', 1)::INT)::BIGINT AS late_rows,
-       count(*) FILTER (WHERE year(data_inversa) > regexp_extract(s.source_file, '(\\d{{4}})', 1)::INT)::BIGINT AS early_rows,
-       max(date_diff('day', data_inversa, (p.ingested_at AT TIME ZONE 'UTC')::DATE))::INT AS max_lag_days
-FROM ({SILVER_SQL}) s JOIN ({POSITIONS_SQL}) p USING (source_file, source_row)
+       count(*) FILTER (WHERE year(s.data_inversa) < regexp_extract(s.source_file, '(\\d{{4}})', 1)::INT)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE year(s.data_inversa) > regexp_extract(s.source_file, '(\\d{{4}})', 1)::INT)::BIGINT AS early_rows,
+       max(date_diff('day', s.data_inversa, (p.ingested_at AT TIME ZONE 'UTC')::DATE))::INT AS max_lag_days
+FROM ({SILVER_SQL}) s JOIN (SELECT source_file, source_row, ingested_at FROM ({POSITIONS_SQL}) q) p
+  USING (source_file, source_row)
 GROUP BY s.source_file
 """
 

@@ -19,6 +19,7 @@ from roadstar.plans.inputs import read_input
 from roadstar.plans.sources import land_lines
 from roadstar.plans.stages import QualityGateError, enforce_quality, load_star, quality_checks, store_silver
 from roadstar.session import run_folder
+from roadstar.sources.files import read_lines, split_header
 from roadstar.sources.messages import conform_records
 from roadstar.warehouse import Warehouse
 
@@ -30,9 +31,19 @@ def bronze_records(wh: Warehouse) -> DataFrame:
 
 
 def run_daily(
-    wh: Warehouse, lines: DataFrame, files: DataFrame, run_id: str | None = None, raise_on_failure: bool = True
+    wh: Warehouse,
+    lines: DataFrame,
+    files: DataFrame,
+    run_id: str | None = None,
+    raise_on_failure: bool = True,
+    years: list[int] | None = None,
+    max_records: int | None = None,
 ) -> str:
-    """Run every stage once; returns the run id. Raises if a stage fails."""
+    """Run every stage once; returns the run id. Raises if a stage fails.
+
+    ``years`` limits ingestion to those yearly files (default: every file in
+    the catalogue) and ``max_records`` to the first rows of each file.
+    """
     run_id = run_id or uuid.uuid4().hex
 
     def stage(name, work):
@@ -45,7 +56,7 @@ def run_daily(
         wh.log_stage(run_id, name, rows, time.time() - start, ok)
         return ok
 
-    stage("ingestion", lambda: (land_lines(wh, lines, files), True))
+    stage("ingestion", lambda: (land_lines(wh, lines, files, years, max_records), True))
     stage("transform", lambda: (store_silver(wh, bronze_records(wh)).stored, True))
     stage("load", lambda: (load_star(wh, run_id).facts, True))
 
@@ -61,6 +72,14 @@ def run_daily(
     return run_id
 
 
+def run_daily_from_files(
+    wh: Warehouse, paths: list[str] | str, years: list[int] | None = None, **options
+) -> str:
+    """The daily load straight from yearly CSV files in storage."""
+    lines, files = split_header(read_lines(wh.spark, paths), years)
+    return run_daily(wh, lines, files, years=years, **options)
+
+
 def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run log rows of one daily load over the raw yearly files.
 
@@ -73,4 +92,4 @@ def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("run_log").where(F.col("run_id") == run_id).select("stage", "rows", "ok", "duration_s", "finished_at")
 
 
-__all__ = ["QualityGateError", "bronze_records", "run_daily", "run_daily_load"]
+__all__ = ["QualityGateError", "bronze_records", "run_daily", "run_daily_from_files", "run_daily_load"]

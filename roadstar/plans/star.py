@@ -209,6 +209,14 @@ def register_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents, deaths, injured and vehicles per calendar month, for seasonality."""
+    from roadstar.operators.star import monthly_trend as monthly_trend_op
+
+    wh = star_warehouse(spark, data_dir, "monthly_trend")
+    return monthly_trend_op(wh.read("fato_acidente"), wh.read("dim_tempo"))
+
+
 # Quality ----------------------------------------------------------------------
 
 def run_quality(wh: Warehouse, run_id: str | None = None, raise_on_failure: bool = True) -> list:

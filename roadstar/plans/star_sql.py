@@ -158,3 +158,11 @@ FROM page
 
 # Detail rows 1001 to 1500 in key order.
 PAGE_OFFSET_SQL = f"SELECT * FROM ({INCIDENT_DETAILS_SQL}) d ORDER BY sk_acidente LIMIT 500 OFFSET 1000"
+
+# Accidents, deaths, injured and vehicles per calendar month.
+MONTHLY_TREND_SQL = f"""
+WITH silver AS ({SILVER_SQL}), f AS ({FACT_SQL}), dt AS ({DIM_TIME_SQL})
+SELECT dt.ano, dt.mes, dt.nome_mes, count(*)::BIGINT AS accidents, sum(f.mortos)::BIGINT AS deaths,
+       sum(f.feridos_graves + f.feridos_leves)::BIGINT AS injured, sum(f.veiculos)::BIGINT AS vehicles
+FROM f JOIN dt ON f.sk_tempo = dt.sk_tempo GROUP BY dt.ano, dt.mes, dt.nome_mes
+"""

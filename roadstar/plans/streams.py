@@ -28,13 +28,18 @@ from roadstar.streaming.silver_stream import (
 )
 from roadstar.warehouse import Warehouse
 
-QUEUE_SLICES = 3
+# Publication slices of the queue: at least three, so that the stream runs
+# several micro-batches and resumes from its checkpoint between them.
+MIN_QUEUE_SLICES = 3
+MESSAGES_PER_SLICE = 20_000
 
 
 def streamed_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """A new warehouse whose silver was filled by streaming the queue."""
     wh = Warehouse(spark, run_folder(spark, label))
-    publish(read_input(spark, data_dir, "queue_messages"), wh.path("queue"), QUEUE_SLICES)
+    messages = read_input(spark, data_dir, "queue_messages")
+    slices = max(MIN_QUEUE_SLICES, -(-messages.count() // MESSAGES_PER_SLICE))
+    publish(messages, wh.path("queue"), slices)
     stream_to_silver(spark, wh, wh.path("queue"), wh.path("_checkpoints/silver"), files_per_batch=1)
     return wh
 

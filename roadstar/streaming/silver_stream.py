@@ -40,17 +40,24 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 
-def publish(messages: DataFrame, queue_dir: str, slices: int = 1) -> int:
+def publish(
+    messages: DataFrame, queue_dir: str, slices: int | None = 1, messages_per_slice: int = 20_000
+) -> int:
     """Write messages into ``queue_dir`` in publication order.
 
     Messages are cut into ``slices`` consecutive ranges of publication time,
     each written as one file in its own folder (``slice=00000``, ...) after
     the previous one, so a file stream reads earlier messages first; inside
     a micro-batch the earliest message wins anyway. Slice bounds come from
-    approximate quantiles, so no global sort is needed; choose ``slices`` so
-    that one slice fits a single task.
+    approximate quantiles, so no global sort is needed. With ``slices`` of
+    None the count follows the data, ``messages_per_slice`` per slice, so
+    each single-task slice stays small. This publishes arrivals; a large
+    backlog is better handled in one parallel batch with ``handle_messages``,
+    where the earliest message wins inside the batch.
     """
     rows = messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
+    if slices is None:
+        slices = max(1, -(-rows.count() // messages_per_slice))
 
     def write(part: DataFrame, i: int) -> None:
         part.coalesce(1).sortWithinPartitions("published_at", "message_id").write.mode("append").parquet(

@@ -131,3 +131,9 @@ def test_approximate_jobs_within_bounds(spark, odd_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, d in enumerate(durations) if d == v]
             assert any(abs(rk - target) <= 0.01 * n + 1 for rk in ranks)
+
+
+def test_monthly_trend(star_wh, odd_dir):
+    from roadstar.operators.star import monthly_trend
+
+    assert_same(monthly_trend(star_wh.read("fato_acidente"), star_wh.read("dim_tempo")), star_sql.MONTHLY_TREND_SQL, odd_dir)

@@ -175,3 +175,24 @@ def test_head_per_file_limits_each_file(spark):
     assert land_lines(wh, text, files, max_records=2) == 4
     got = sorted((r["source_file"], r["source_row"]) for r in wh.read("bronze").collect())
     assert got == [("acidentes_2021.csv", 2), ("acidentes_2021.csv", 3), ("acidentes_2022.csv", 2), ("acidentes_2022.csv", 3)]
+
+
+def test_daily_load_from_files_twice(spark, tmp_path):
+    from roadstar.plans.daily import run_daily_from_files
+
+    header = "data_inversa;uf;br;km;municipio;causa_acidente;mortos;veiculos"
+    rows = ["2022-03-01;PR;277;101,5;SERRA;Chuva;1;2", "03/04/2022; sp ;116;12,3;SÃO PAULO;Sono;0;1",
+            "sem data;MG;040;1;BH;x;0;1", "2022-05-06;;101;1;X;y;0;1", "2022-05-07;RS;101;1;X;y;0;1;extra"]
+    (tmp_path / "acidentes_2022.csv").write_bytes(("\n".join([header] + rows) + "\n").encode("latin-1"))
+    wh = Warehouse(spark, run_folder(spark, "daily-files"))
+    first = run_daily_from_files(wh, str(tmp_path), years=[2021, 2022])
+    second = run_daily_from_files(wh, str(tmp_path), years=[2021, 2022])
+    log = {(r["run_id"], r["stage"]): (r["rows"], r["ok"]) for r in wh.read("run_log").collect()}
+    assert log[(first, "ingestion")] == (4, True)
+    assert log[(first, "transform")] == (3, True)
+    assert log[(first, "load")] == (2, True)
+    assert log[(first, "quality")] == (0, True)
+    assert [log[(second, s)][0] for s in ("ingestion", "transform", "load")] == [0, 0, 0]
+    reasons = sorted((r["stage"], r["error_type"]) for r in wh.read("rejects").collect())
+    assert reasons == [("ingestion", "bad_line"), ("ingestion", "missing_file"), ("load", "no_location"),
+                       ("transform", "no_date")]
