@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadstar.functions.text import _col, null_markers, strip
+from roadstar.functions.text import null_markers, strip
 from roadstar.model import DATE_FORMATS
 
 # A decimal number: optional sign, digits with an optional fraction, and an

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_BITS = 20  # about a million order values per numbering task
+DEFAULT_BUCKET_BITS = 16  # about 65,000 order values per numbering task
 
 
 def assign_dense_keys(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roadstar.functions import round_half_up_ratio
 from roadstar.model import CONDITION_COLUMNS, DETAIL_COLUMNS, FACT_MEASURES, LOCATION_KEY, UNKNOWN
-from roadstar.operators.keys import null_safe_condition
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 500_000
@@ -176,7 +175,6 @@ __all__ = [
     "lookup_condition",
     "lookup_keys",
     "lookup_location",
-    "null_safe_condition",
     "project_fact",
     "summary_cause_year",
     "summary_state_year",

@@ -35,11 +35,11 @@ def landed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_positions(read_input(spark, data_dir, "accident_rows"))
 
 
-def run_transform(wh: Warehouse, raw_rows: DataFrame, run_id: str | None = None):
+def run_transform(wh: Warehouse, raw_rows: DataFrame, run_id: str | None = None, files: list[str] | None = None):
     """Store new positions in silver and log the transform stage."""
     run_id = run_id or uuid.uuid4().hex
     start = time.time()
-    result = store_silver(wh, raw_rows)
+    result = store_silver(wh, raw_rows, files)
     wh.log_stage(run_id, "transform", result.stored, time.time() - start, True)
     return result
 
@@ -47,7 +47,9 @@ def run_transform(wh: Warehouse, raw_rows: DataFrame, run_id: str | None = None)
 def silver_warehouse(spark: SparkSession, data_dir: str, label: str = "silver") -> Warehouse:
     """A new warehouse whose silver holds every landed position, cleaned."""
     wh = Warehouse(spark, run_folder(spark, label))
-    run_transform(wh, landed_positions(spark, data_dir))
+    landed = read_input(spark, data_dir, "accident_rows")
+    files = [r[0] for r in landed.select("source_file").distinct().collect()]  # one per yearly file
+    run_transform(wh, landed_positions(spark, data_dir), files=files)
     return wh
 
 

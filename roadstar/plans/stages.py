@@ -72,14 +72,16 @@ def decided_positions(wh: Warehouse, files: list[str] | None = None) -> DataFram
     return silver.unionByName(rejected)
 
 
-def store_silver(wh: Warehouse, raw_rows: DataFrame) -> TransformResult:
+def store_silver(wh: Warehouse, raw_rows: DataFrame, files: list[str] | None = None) -> TransformResult:
     """Clean new positions of ``raw_rows`` into silver; reject the rest.
 
     ``raw_rows`` holds one row per position: ``source_file``,
     ``source_row`` and the 29 raw text columns (missing ones may be absent).
     Ids continue above the stored maximum, dense in (source_file,
     source_row) order. Undated rows are rejected as ``no_date`` and dated
-    rows with an overflowing value as ``overflow``.
+    rows with an overflowing value as ``overflow``. ``files`` names the
+    yearly files the batch touches when the caller knows them cheaply;
+    otherwise they are read from ``raw_rows``.
     """
     spark = wh.spark
     present = set(raw_rows.columns)
@@ -87,7 +89,8 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame) -> TransformResult:
         *POSITION,
         *[F.col(c).cast("string") if c in present else F.lit(None).cast("string").alias(c) for c in EXPECTED_COLUMNS],
     )
-    fresh = raw.join(decided_positions(wh, batch_files(raw)), POSITION, "left_anti")
+    files = batch_files(raw) if files is None else files
+    fresh = raw.join(decided_positions(wh, files), POSITION, "left_anti")
     cleaned = clean_records(fresh)
 
     # One pass over the input: the cleaned rows are written once and both

@@ -52,13 +52,6 @@ def unpack(messages: DataFrame) -> DataFrame:
     )
 
 
-def normalized_fields(fields: F.Column) -> F.Column:
-    """The record's map with keys normalized; on a collision the last key wins."""
-    return F.map_from_entries(
-        F.transform(F.map_entries(fields), lambda e: F.struct(normalize_name(e["key"]).alias("key"), e["value"].alias("value")))
-    )
-
-
 def conform_records(records: DataFrame, keep: list[str]) -> DataFrame:
     """Records with the 29 expected columns taken by normalized key."""
     norm = F.transform(F.map_keys("fields"), lambda k: normalize_name(k))

@@ -3,8 +3,6 @@
 Inputs are small rows built here; the accident values are made up for the tests.
 """
 
-from datetime import datetime, timezone
-
 import pytest
 from pyspark.sql import functions as F
 

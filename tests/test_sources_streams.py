@@ -6,7 +6,6 @@ The file lines and message bodies below are made up for the tests.
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadstar.plans.sources import NoInputError, land_lines, resolve_and_record
 from roadstar.session import run_folder
