@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Instant that splits landed rows into two arrivals in the incremental jobs.
-DEFAULT_CUTOFF = "2021-01-01 00:00:00"
+from datetime import datetime, timezone
+
+# Instant (UTC) that splits landed rows into two arrivals in the incremental jobs.
+DEFAULT_CUTOFF = datetime(2021, 1, 1, tzinfo=timezone.utc)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
