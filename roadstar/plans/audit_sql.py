@@ -142,3 +142,24 @@ SELECT c.source_file, count(*)::BIGINT AS positions,
 FROM c LEFT JOIN s USING (source_file, source_row) LEFT JOIN f ON f.source_id = s.id
 GROUP BY c.source_file
 """
+
+# Rows per layer after one full run: bronze per source year and in total, silver, fact.
+LAYER_COUNTS_SQL = f"""
+WITH p AS ({POSITIONS_SQL}), s AS ({SILVER_SQL}), f AS ({FACT_SQL})
+SELECT 'bronze' AS layer, regexp_extract(source_file, '(\\d{{4}})', 1) AS source_year, count(*)::BIGINT AS row_count
+FROM p GROUP BY 2
+UNION ALL SELECT 'bronze', NULL, count(*)::BIGINT FROM p
+UNION ALL SELECT 'silver', NULL, count(*)::BIGINT FROM s
+UNION ALL SELECT 'fact', NULL, count(*)::BIGINT FROM f
+"""
+
+# Rows appended to silver by run 1 (landed before 2021 UTC), run 2 (the rest) and a repeat of run 2.
+APPEND_SILVER_SQL = f"""
+WITH c AS ({CLEANED_POSITIONS_SQL}), p AS ({POSITIONS_SQL})
+SELECT 1::INT AS run, count(*) FILTER (WHERE p.ingested_at < TIMESTAMPTZ '2021-01-01 00:00:00+00')::BIGINT AS rows_appended
+FROM c JOIN p USING (source_file, source_row) WHERE c.outcome = 'ok'
+UNION ALL
+SELECT 2, count(*) FILTER (WHERE p.ingested_at >= TIMESTAMPTZ '2021-01-01 00:00:00+00')::BIGINT
+FROM c JOIN p USING (source_file, source_row) WHERE c.outcome = 'ok'
+UNION ALL SELECT 3, 0::BIGINT
+"""

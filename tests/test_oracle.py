@@ -137,3 +137,22 @@ def test_monthly_trend(star_wh, odd_dir):
     from roadstar.operators.star import monthly_trend
 
     assert_same(monthly_trend(star_wh.read("fato_acidente"), star_wh.read("dim_tempo")), star_sql.MONTHLY_TREND_SQL, odd_dir)
+
+
+def test_layer_counts_and_runs(spark, odd_dir):
+    from roadstar.plans import audit_sql, incremental, monitoring
+
+    assert_same(monitoring.layer_counts(spark, odd_dir), audit_sql.LAYER_COUNTS_SQL, odd_dir)
+    assert_same(incremental.append_silver(spark, odd_dir), audit_sql.APPEND_SILVER_SQL, odd_dir)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd_dir):
+    from roadstar.plans import analytics, audit_sql, incremental
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same(incremental.assign_keys(spark, odd_dir), audit_sql.ASSIGN_KEYS_SQL, odd_dir)
+        assert_same(analytics.late_report_lag(spark, odd_dir), audit_sql.LATE_REPORT_LAG_SQL, odd_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
