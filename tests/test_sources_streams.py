@@ -195,3 +195,64 @@ def test_daily_load_from_files_twice(spark, tmp_path):
     reasons = sorted((r["stage"], r["error_type"]) for r in wh.read("rejects").collect())
     assert reasons == [("ingestion", "bad_line"), ("ingestion", "missing_file"), ("load", "no_location"),
                        ("transform", "no_date")]
+
+
+def test_split_matches_python_csv_on_landed_lines(spark, mid_dir):
+    import csv
+    import os
+
+    import pyarrow.parquet as pq
+
+    lines_t = pq.read_table(os.path.join(mid_dir, "csv_lines.parquet")).to_pylist()
+    files_t = pq.read_table(os.path.join(mid_dir, "source_files.parquet")).to_pylist()
+    headers = {f["source_file"]: f["header"].split(";") for f in files_t if f["header"] is not None}
+    expected_ok, expected_bad = {}, set()
+    for rec in lines_t:
+        text = rec["line"].decode("latin-1")
+        if rec["source_file"] not in headers or text.strip() == "":
+            continue
+        fields = next(csv.reader([text], delimiter=";", quotechar='"', doublequote=True))
+        names = headers[rec["source_file"]]
+        key = (rec["source_file"], rec["line_no"])
+        if len(fields) > len(names):
+            expected_bad.add(key)
+        else:
+            padded = fields + [None] * (len(names) - len(fields))
+            expected_ok[key] = {n: (v if v != "" else None) for n, v in zip(names, padded)}
+    lines = spark.read.parquet(os.path.join(mid_dir, "csv_lines.parquet"))
+    files = spark.read.parquet(os.path.join(mid_dir, "source_files.parquet"))
+    got_ok = {(r["source_file"], r["source_row"]): r["fields"] for r in yf.scan_csv(lines, files).collect()}
+    got_bad = {(r["source_file"], r["source_row"]) for r in yf.skip_bad_lines(lines, files).collect()}
+    assert got_bad == expected_bad
+    assert got_ok == expected_ok
+
+
+def test_stream_keeps_the_earliest_record_of_each_position(spark, mid_dir):
+    import json
+    import os
+
+    import pyarrow.parquet as pq
+
+    from roadstar.plans.streams import stream_messages_to_silver
+
+    rows = pq.read_table(os.path.join(mid_dir, "queue_messages.parquet")).to_pylist()
+    first = {}
+    for m in sorted(rows, key=lambda m: (m["published_at"], m["delivery"])):
+        first.setdefault(m["message_id"], m)
+    best = {}
+    for m in sorted(first.values(), key=lambda m: (m["published_at"], m["message_id"])):
+        try:
+            body = json.loads(m["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, list) or not all(isinstance(r, dict) for r in body):
+            continue
+        for r in body:
+            best.setdefault((r["_source_file"], int(r["source_row"])), r)
+    silver = stream_messages_to_silver(spark, mid_dir)
+    got = {(r["source_file"], r["source_row"]): r for r in silver.collect()}
+    assert set(got) <= set(best)
+    for key, r in got.items():
+        rec = {k.lower().strip().replace(" ", "_"): v for k, v in best[key].items()}
+        assert (rec.get("municipio") or "").strip() == (r["municipio"] or "")
+    assert len(got) == len(set(got))
