@@ -256,3 +256,66 @@ def test_stream_keeps_the_earliest_record_of_each_position(spark, mid_dir):
         rec = {k.lower().strip().replace(" ", "_"): v for k, v in best[key].items()}
         assert (rec.get("municipio") or "").strip() == (r["municipio"] or "")
     assert len(got) == len(set(got))
+
+
+def test_packed_batches_unpack_to_the_landed_rows(spark, small_dir):
+    import json
+    import os
+
+    from roadstar.model import RAW_VALUE_COLUMNS
+    from roadstar.operators.cleaning import distinct_positions
+
+    rows = distinct_positions(spark.read.parquet(os.path.join(small_dir, "accident_rows.parquet")))
+    batches = msg.pack(rows).collect()
+    seen = {}
+    for b in batches:
+        records = json.loads(b["body"])
+        assert len(records) == b["n_records"] <= 500
+        assert [r["source_row"] for r in records] == sorted(r["source_row"] for r in records)
+        assert records[0]["source_row"] == b["first_source_row"] and records[-1]["source_row"] == b["last_source_row"]
+        for r in records:
+            seen[(r["_source_file"], r["source_row"])] = tuple(r[c] for c in RAW_VALUE_COLUMNS)
+    expected = {(r["source_file"], r["source_row"]): tuple(r[c] for c in RAW_VALUE_COLUMNS) for r in rows.collect()}
+    assert seen == expected
+    per_file = {}
+    for b in batches:
+        per_file.setdefault(b["source_file"], []).append((b["batch_no"], b["n_records"]))
+    for parts in per_file.values():
+        parts.sort()
+        assert [n for n, _ in parts] == list(range(1, len(parts) + 1))
+        assert all(k == 500 for _, k in parts[:-1])
+
+
+def test_bronze_documents_round_trip(spark, small_dir):
+    import json
+    import os
+
+    from roadstar.model import RAW_VALUE_COLUMNS
+    from roadstar.plans.sources import land_rows
+
+    wh = Warehouse(spark, run_folder(spark, "bronze-trip"))
+    landed = spark.read.parquet(os.path.join(small_dir, "accident_rows.parquet"))
+    n = land_rows(wh, landed)
+    assert land_rows(wh, landed) == 0
+    bronze = wh.read("bronze").collect()
+    assert n == len(bronze) == len({(r["source_file"], r["source_row"]) for r in bronze})
+    assert sorted(r["id"] for r in bronze) == list(range(1, n + 1))
+    expected = {(r["source_file"], r["source_row"]): {c: r[c] for c in RAW_VALUE_COLUMNS} for r in landed.collect()}
+    for r in bronze:
+        assert json.loads(r["raw_data"]) == expected[(r["source_file"], r["source_row"])]
+
+
+def test_layer_views_answer_sql(spark):
+    from roadstar.plans.stages import load_star, store_silver
+
+    wh = Warehouse(spark, run_folder(spark, "views"))
+    rows = spark.createDataFrame(
+        [("acidentes_2022.csv", 1, "2022-01-01", "PR", "1")],
+        "source_file string, source_row long, data_inversa string, uf string, mortos string",
+    )
+    store_silver(wh, rows)
+    load_star(wh)
+    names = wh.register_views(prefix="t_")
+    assert "t_fato_acidente" in names and "t_mv_resumo_uf_ano" in names
+    got = spark.sql("SELECT ano, uf, total_mortos FROM t_mv_resumo_uf_ano").collect()
+    assert [tuple(r) for r in got] == [(2022, "PR", 1)]
