@@ -163,3 +163,27 @@ SELECT 2, count(*) FILTER (WHERE p.ingested_at >= TIMESTAMPTZ '2021-01-01 00:00:
 FROM c JOIN p USING (source_file, source_row) WHERE c.outcome = 'ok'
 UNION ALL SELECT 3, 0::BIGINT
 """
+
+_RUN = "CASE WHEN p.ingested_at < TIMESTAMPTZ '2021-01-01 00:00:00+00' THEN 1 ELSE 2 END"
+
+# Facts after two runs: silver ids continue across runs, facts keyed in source-id order.
+APPEND_FACT_SQL = f"""
+WITH c AS ({CLEANED_POSITIONS_SQL}), p AS ({POSITIONS_SQL}),
+ok AS (SELECT c.source_file, c.source_row, c.uf, {_RUN} AS run
+       FROM c JOIN p USING (source_file, source_row) WHERE c.outcome = 'ok'),
+ids AS (SELECT *, row_number() OVER (ORDER BY run, source_file, source_row) AS id FROM ok)
+SELECT row_number() OVER (ORDER BY id)::BIGINT AS sk_acidente, id::BIGINT AS source_id, run::INT AS run
+FROM ids WHERE uf IS NOT NULL
+"""
+
+# Location members after a load of the early arrivals and a load of all silver rows.
+INSERT_IF_ABSENT_SQL = f"""
+WITH s AS ({SILVER_SQL}), p AS ({POSITIONS_SQL}),
+r AS (SELECT s.id, s.uf, s.municipio, s.br, s.km, {_RUN} AS run
+      FROM s JOIN p USING (source_file, source_row) WHERE s.uf IS NOT NULL),
+m AS (SELECT min(id) FILTER (WHERE run = 1) AS first1, min(id) AS first_all FROM r GROUP BY uf, municipio, br, km),
+k AS (SELECT CASE WHEN first1 IS NOT NULL THEN 1 ELSE 2 END AS load, coalesce(first1, first_all) AS src FROM m)
+SELECT row_number() OVER (ORDER BY k.load, k.src)::BIGINT AS sk_localizacao, s.uf, s.municipio, s.br, s.km,
+       s.regional, s.delegacia, s.uop, s.latitude, s.longitude, k.load::INT AS load
+FROM k JOIN s ON s.id = k.src
+"""

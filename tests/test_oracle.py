@@ -156,3 +156,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd_dir):
         assert_same(analytics.late_report_lag(spark, odd_dir), audit_sql.LATE_REPORT_LAG_SQL, odd_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_incremental_keys(spark, odd_dir):
+    from roadstar.plans import audit_sql, incremental
+
+    assert_same(incremental.append_fact(spark, odd_dir), audit_sql.APPEND_FACT_SQL, odd_dir)
+    assert_same(incremental.insert_if_absent(spark, odd_dir), audit_sql.INSERT_IF_ABSENT_SQL, odd_dir)
