@@ -166,3 +166,43 @@ SELECT dt.ano, dt.mes, dt.nome_mes, count(*)::BIGINT AS accidents, sum(f.mortos)
        sum(f.feridos_graves + f.feridos_leves)::BIGINT AS injured, sum(f.veiculos)::BIGINT AS vehicles
 FROM f JOIN dt ON f.sk_tempo = dt.sk_tempo GROUP BY dt.ano, dt.mes, dt.nome_mes
 """
+
+# The star's tables as CTEs, for checks over all of them.
+_STAR_CTES = f"""
+silver AS ({SILVER_SQL}), fato_acidente AS ({FACT_SQL}), dim_tempo AS ({DIM_TIME_SQL}),
+dim_localizacao AS ({DIM_LOCATION_SQL}), dim_causa AS ({DIM_CAUSE_SQL}), dim_tipo_acidente AS ({DIM_TYPE_SQL}),
+dim_condicao AS ({DIM_CONDITION_SQL}), mv_resumo_uf_ano AS ({SUMMARY_STATE_YEAR_SQL}),
+mv_top_causas AS ({SUMMARY_CAUSE_YEAR_SQL})
+"""
+
+
+def _foreign_key_sql() -> str:
+    from roadstar.operators.quality import FOREIGN_KEYS
+
+    parts = [
+        f"SELECT '{col}' AS key_column, '{parent}' AS parent_table, count(*)::BIGINT AS violations "
+        f"FROM fato_acidente f WHERE f.{col} IS NOT NULL AND f.{col} NOT IN (SELECT {key} FROM {parent})"
+        for col, parent, key in FOREIGN_KEYS
+    ]
+    return f"WITH {_STAR_CTES} " + " UNION ALL ".join(parts)
+
+
+def _unique_key_sql() -> str:
+    from roadstar.operators.quality import UNIQUE_KEYS
+
+    parts = []
+    for table, keys, required in UNIQUE_KEYS:
+        nulls = " OR ".join(f"{c} IS NULL" for c in required) or "false"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
+            f"(SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {', '.join(keys)} HAVING count(*) > 1))::BIGINT "
+            f"AS duplicate_keys, (SELECT count(*) FROM {table} WHERE {nulls})::BIGINT AS null_keys"
+        )
+    return f"WITH {_STAR_CTES} " + " UNION ALL ".join(parts)
+
+
+# Fact keys with no parent row, per reference.
+CHECK_FOREIGN_KEYS_SQL = _foreign_key_sql()
+
+# Repeated and null keys per table and key.
+CHECK_UNIQUE_KEYS_SQL = _unique_key_sql()

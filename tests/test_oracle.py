@@ -163,3 +163,8 @@ def test_incremental_keys(spark, odd_dir):
 
     assert_same(incremental.append_fact(spark, odd_dir), audit_sql.APPEND_FACT_SQL, odd_dir)
     assert_same(incremental.insert_if_absent(spark, odd_dir), audit_sql.INSERT_IF_ABSENT_SQL, odd_dir)
+
+
+def test_integrity_checks(spark, odd_dir):
+    assert_same(star.check_foreign_keys(spark, odd_dir), star_sql.CHECK_FOREIGN_KEYS_SQL, odd_dir)
+    assert_same(star.check_unique_keys(spark, odd_dir), star_sql.CHECK_UNIQUE_KEYS_SQL, odd_dir)
