@@ -187,3 +187,15 @@ SELECT row_number() OVER (ORDER BY k.load, k.src)::BIGINT AS sk_localizacao, s.u
        s.regional, s.delegacia, s.uop, s.latitude, s.longitude, k.load::INT AS load
 FROM k JOIN s ON s.id = k.src
 """
+
+# Status of every catalogued year plus 2015; blank lines (spaces only) do not count.
+SCAN_YEARS_SQL = """
+WITH req AS (SELECT DISTINCT ano FROM source_files UNION SELECT 2015),
+counts AS (SELECT source_file, count(*) AS n FROM csv_lines
+           WHERE NOT regexp_full_match(hex(line), '(20)*') GROUP BY source_file),
+named AS (SELECT ano, 'acidentes_' || ano || '.csv' AS source_file FROM req)
+SELECT r.ano::INT AS ano, r.source_file,
+       CASE WHEN f.header IS NULL THEN 'missing' WHEN coalesce(c.n, 0) = 0 THEN 'empty' ELSE 'read' END AS status,
+       (CASE WHEN f.header IS NOT NULL AND coalesce(c.n, 0) > 0 THEN c.n ELSE 0 END)::BIGINT AS data_lines
+FROM named r LEFT JOIN source_files f USING (source_file) LEFT JOIN counts c USING (source_file)
+"""

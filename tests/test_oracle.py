@@ -168,3 +168,9 @@ def test_incremental_keys(spark, odd_dir):
 def test_integrity_checks(spark, odd_dir):
     assert_same(star.check_foreign_keys(spark, odd_dir), star_sql.CHECK_FOREIGN_KEYS_SQL, odd_dir)
     assert_same(star.check_unique_keys(spark, odd_dir), star_sql.CHECK_UNIQUE_KEYS_SQL, odd_dir)
+
+
+def test_scan_years(spark, odd_dir):
+    from roadstar.plans import audit_sql, sources
+
+    assert_same(sources.scan_years(spark, odd_dir), audit_sql.SCAN_YEARS_SQL, odd_dir)
