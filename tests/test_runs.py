@@ -185,3 +185,26 @@ def test_summary_refresh_keeps_old_version_readable(spark):
     assert after > before
     assert wh.spark.read.parquet(wh.path(f"mv_resumo_uf_ano/v={before}")).count() == 1
     assert wh.read("mv_resumo_uf_ano").count() == 2
+
+
+def test_plans_stay_in_the_jvm(spark, small_dir):
+    """Cleaning, keying and the fact build run no Python code per row."""
+    import os
+
+    from roadstar.operators.cleaning import clean_records, distinct_positions
+    from roadstar.operators.dimensions import DIMENSIONS
+    from roadstar.operators.keys import assign_dense_keys
+    from roadstar.operators.star import attach_keys, project_fact
+    from roadstar.plans.star import star_warehouse
+
+    rows = distinct_positions(spark.read.parquet(os.path.join(small_dir, "accident_rows.parquet")))
+    wh = star_warehouse(spark, small_dir, "plans")
+    dims = {s.table: wh.read(s.table) for s in DIMENSIONS}
+    frames = [
+        clean_records(rows),
+        assign_dense_keys(rows.select("source_file", "source_row"), ["source_file", "source_row"], "k"),
+        project_fact(attach_keys(wh.read("silver"), dims)),
+    ]
+    for df in frames:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
