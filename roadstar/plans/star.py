@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,20 +201,11 @@ def filter_year(spark: SparkSession, data_dir: str, ano: int | None = 2021) -> D
 def register_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every layer as a view; returns the view names with row counts."""
     wh = star_warehouse(spark, data_dir, "register_layer_views")
-    names = wh.register_views()
-    counts = [spark.table(n).select(F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("row_count")).groupBy("view_name").agg(F.sum("row_count").alias("row_count")) for n in names]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents, deaths, injured and vehicles per calendar month, for seasonality."""
-    from roadstar.operators.star import monthly_trend as monthly_trend_op
-
-    wh = star_warehouse(spark, data_dir, "monthly_trend")
-    return monthly_trend_op(wh.read("fato_acidente"), wh.read("dim_tempo"))
+    counts = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+        for name in wh.register_views()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Quality ----------------------------------------------------------------------
