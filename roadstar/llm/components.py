@@ -1,0 +1,34 @@
+"""Connected components of a table of links, without gathering any of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadstar.llm.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`node` and `component`, the smallest node that links lead to.
+
+    `links` has `a` and `b`; nodes without links do not appear. Each round
+    points every node's larger neighbours, then its smaller ones, at the
+    smallest node next to it, until nothing changes. A node with very many
+    links is a plain skewed join key, which Spark splits.
+    """
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == before:
+            break
+        before = mark
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        edges = stored(small.where("a <> b").distinct(), "links")
+    roots = edges.select("b").distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
