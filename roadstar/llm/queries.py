@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm import byte_pairs, decision_list, near_copies, neighbour_votes, repeats, source_mix, token_files, toxicity
+from roadstar.llm import byte_pairs, decision_list, near_copies, neighbour_votes, repeats, source_mix, token_files, toxicity, vector_links
 from roadstar.llm.tables import held_out
 from roadstar.session import run_folder
 
@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by compression distance."""
     docs = table(spark, data_dir, "documents")
     model = toxicity.train_toxicity(docs, table(spark, data_dir, "labels"))
-    return _scored(toxicity.score_toxicity(docs, model), "toxicity", toxicity.THRESHOLD)
+    return _scored(toxicity.score_toxicity(docs.select("doc_id", "text"), model), "toxicity", toxicity.THRESHOLD)
 
 
 def _scored(scores: DataFrame, column: str, threshold: float) -> DataFrame:
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(table(spark, data_dir, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings."""
+    return vector_links.vector_links(table(spark, data_dir, "embeddings"))

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadstar.llm.tables import stored
 from roadstar.llm.words import Words, run_hashes, text_slices
@@ -194,18 +195,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(words.counts.astype(np.int64)), pa.array(np.diff(removed).astype(np.int64))], [*names, "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """`doc_id`, `text` without repeated passages, `n_words` before and `n_removed`.
 
+    The columns in `keep` come along as the struct `row`.
+
     Every word covered by a run of 35 words that also starts at another place,
     in this text or any other, is removed; runs are judged on the texts as they
     came. White space between kept words stays. Null texts count as empty, and
     texts of fewer than 35 words are never changed. One row comes out for every
     row, repeated rows included (they are copies of each other).
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    row = [F.struct(*keep).alias("row")] if keep else []
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *row)
     texts = texts.withColumn("text_id", F.xxhash64("text"))
     found = stored(repeated_runs(texts.select("text_id", "text")), "repeated-runs")
-    joined = texts.join(found, "text_id", "left").select("doc_id", "text", "copies", "starts")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined.mapInArrow(_cut, f"doc_id {kind}, text string, n_words bigint, n_removed bigint")
+    joined = texts.join(found, "text_id", "left").drop("text_id")
+    counts = [StructField("n_words", LongType()), StructField("n_removed", LongType())]
+    return joined.mapInArrow(_cut, StructType([*joined.drop("copies", "starts").schema.fields, *counts]))

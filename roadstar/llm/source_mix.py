@@ -10,7 +10,7 @@ always takes the documents of a smaller one and more.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.tables import stored
@@ -95,27 +95,27 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     share: float = TOTAL_SHARE,
     most: int = MAX_COPIES,
-    extra: list[str | Column] | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
     Returns `doc_id`, `size` (words; a null text has none), `source_size`,
     `target` (words wanted from its source), `copies` and `taken` (words taken,
-    repeats counted), with the columns of `extra` added. A null source is one
+    repeats counted), with the columns in `keep` as the struct `row`. A null source is one
     source, ordered last. Each source comes within half of one document of its
     target; rows that are equal in every respect are taken together. The same
     documents are taken in every run.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    sized = docs.select(
+    keyed = docs.select(
         "doc_id",
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("size"),
         # An equals sign sorts before a tilde, so the null source comes last.
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("~")).alias("bucket_source"),
         F.xxhash64(F.lit("mix"), "doc_id", text).bitwiseAND((1 << HASH_BITS) - 1).alias("hash"),
-        *(extra or []),
+        *([F.struct(*keep).alias("row")] if keep else []),
     )
-    sized = stored(sized, "document-sizes")
+    sized = stored(keyed.drop("row"), "document-sizes")
     sources = sized.groupBy("bucket_source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("bigint")
@@ -124,6 +124,7 @@ def mix_sources(
     thresholds = _thresholds(sized, targets.where(F.col("budget") > 0))
     plan = targets.join(thresholds, "bucket_source", "left")
     copies = F.col("whole") + F.coalesce(F.col("hash") < F.col("threshold"), F.lit(False)).cast("bigint")
-    mixed = sized.join(plan, "bucket_source").withColumn("copies", copies)
+    # Sizes are read again from their small table, unless the rows themselves are wanted.
+    mixed = (keyed if keep else sized).join(plan, "bucket_source").withColumn("copies", copies)
     return mixed.withColumn("taken", F.col("copies") * F.col("size")).drop(
         "bucket_source", "hash", "weight", "whole", "budget", "threshold")

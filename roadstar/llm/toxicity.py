@@ -22,6 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from roadstar.llm.byte_pairs import gather
 from roadstar.llm.tables import bounded_sample, held_out, labelled, stored
@@ -169,21 +170,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """`doc_id` and `toxicity`, 0 to 1, for every row.
+    """All rows and columns of `docs`, with `toxicity` from 0 to 1 added or replaced.
 
     Null texts count as empty and score like any text without a toxic window;
     without a model every score is 0. Repeated rows give repeated results.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.drop("toxicity")
     if model is None:
-        return texts.select("doc_id", F.lit(0.0).alias("toxicity"))
+        return docs.withColumn("toxicity", F.lit(0.0))
+    place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.array(model.weights)
         for batch in batches:
-            for row, profiles in _profiles(batch.column(1), model.ordinary, model.toxic):
+            for row, profiles in _profiles(batch.column(place), model.ordinary, model.toxic):
                 score = 1 / (1 + np.exp(-np.clip(profiles @ weights, -30, 30)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(profiles)), pa.array(score)], ["doc_id", "toxicity"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, len(profiles)).columns, pa.array(score)], [*batch.schema.names, "toxicity"])
 
-    return texts.mapInArrow(run, f"doc_id {kind}, toxicity double")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
