@@ -30,7 +30,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
 """Two bags with similarity 0.8 share no band with a chance of 3 in a million."""
 PLACES = BANDS * BAND_ROWS
-STAR_ROUNDS = 2
+ROUNDS = 3
+"""Comparisons with a new centre; the third in buckets of two bands together."""
 _TEXT_BITS = 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,9 +158,12 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     Repeated ids stay separate rows with one class; rows without an id have a
     null class and are kept.
 
-    In each band a document is compared with one centre, so a large group of
-    copies costs one comparison each. Centres that lie in different classes,
-    and members not joined to theirs, are then compared across classes only.
+    Documents that share a band form a bucket, and each is compared with one
+    centre only, so a group of copies of any size costs one comparison each.
+    Buckets that then hold several classes choose new centres and compare them
+    with members of other classes, later within buckets that also share a
+    second band. The work stays in proportion to the documents; a pair could
+    be missed only if neither is a centre in any bucket that they share.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -168,29 +172,33 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     first = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("node"))
     first = stored(first, "distinct-texts")
     nodes = signed.join(first.select(F.col("node").alias("doc_id"), F.col("content")), ["doc_id", "content"], "left_semi").dropDuplicates(["doc_id"])
-    banded = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    nodes = stored(nodes.select(F.col("doc_id").alias("node"), "bands"), "bands")
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     banded = stored(banded.join(shared, "band"), "shared-bands")
+    # The text that the others were made from shares the most bands, and serves best as a centre.
+    central = stored(banded.groupBy("node").agg((-F.sum("n")).alias("rank")), "centrality")
+    banded = banded.select("node", "band").join(central, "node")
 
     wanted = banded.select(F.col("node").alias("doc_id")).distinct()
     bag_table = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows, f"doc_id {kind}, bag binary").dropDuplicates(["doc_id"]), "bags")
 
-    checked = links = None
-    classes = None
-    for turn in range(STAR_ROUNDS + 1):
-        members = banded.withColumn("class", F.col("node")) if classes is None else banded.join(
-            classes.withColumnRenamed("component", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    checked = links = classes = None
+    for turn in range(ROUNDS):
+        members = banded.withColumn("class", F.col("node"))
         if turn:
+            members = banded.join(classes.withColumnRenamed("component", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
             mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band")
             members = stored(members.join(mixed, "band"), "mixed-bands")
-        if turn < STAR_ROUNDS:
-            order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-            other = members.groupBy("band").agg(F.min_by(F.struct("node", "class"), order).alias("centre")).select(
-                "band", F.col("centre.node").alias("other"), F.col("centre.class").alias("other_class"))
-        else:
-            other = members.select("band", F.col("node").alias("other"), F.col("class").alias("other_class"))
-        pairs = members.join(other, "band").where("class <> other_class" if turn < STAR_ROUNDS else "class < other_class")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        if turn > 1:
+            still = members.select("node", "class", "rank").distinct().join(nodes, "node")
+            two = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
+                F.get("bands", i), F.get("bands", (i + turn - 1) % BANDS), i))
+            members = still.select("node", "class", "rank", F.explode(two).alias("band"))
+        order = F.struct("rank", "node") if turn % 2 == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
+        centre = members.groupBy("band").agg(F.min_by(F.struct("node", "class"), order).alias("centre"))
+        pairs = members.join(centre, "band").where("class <> centre.class")
+        pairs = pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
