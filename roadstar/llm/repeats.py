@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadstar.llm.tables import stored
-from roadstar.llm.words import Words, run_hashes, text_slices
+from roadstar.llm.words import Words, mix, run_hashes, text_slices
 
 RUN_WORDS, PREFIX_WORDS = 35, 8
 LARGE_GROUP = 1_000
 """Occurrences of an anchor beyond which its suffixes are counted, not sorted in one task."""
 _SPAN = RUN_WORDS - PREFIX_WORDS + 1
-_MOST = np.uint64(2**64 - 1)
 
 
 def _sliding(values: np.ndarray, size: int, take: np.ufunc) -> np.ndarray:
@@ -94,11 +93,18 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = _inside(runs.anchor, known)
             first, text = runs.first[wanted], runs.text[wanted]
             below = run_hashes(runs.hashes, first + PREFIX_WORDS, first + RUN_WORDS)
-            start = (first - _first_word(runs, text)).astype(np.int32)
+            # Equal suffixes of one text are repeated already; one of them meets the other texts.
+            _, once, times = np.unique(_in_text(text, runs.prefix[first] ^ mix(below)), return_index=True, return_counts=True)
+            start = (first - _first_word(runs, text)).astype(np.int32)[once]
             yield pa.RecordBatch.from_arrays([
-                pa.array(batch.column(0).to_numpy()[row + text]), pa.array(start), pa.array(runs.prefix[first].view(np.int64)),
-                pa.array(below.view(np.int64)), pa.array(_inside(runs.anchor[wanted], large))],
-                ["text_id", "start", "prefix", "below", "large"])
+                pa.array(batch.column(0).to_numpy()[row + text[once]]), pa.array(start), pa.array(runs.prefix[first[once]].view(np.int64)),
+                pa.array(below[once].view(np.int64)), pa.array(times > 1), pa.array(_inside(runs.anchor[wanted][once], large))],
+                ["text_id", "start", "prefix", "below", "twice", "large"])
+
+
+def _in_text(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one text."""
+    return mix(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _first_word(runs: Runs, text: np.ndarray) -> np.ndarray:
@@ -113,17 +119,17 @@ def _inside(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of suffixes in order, those equal to the one before or after."""
+    """Of suffixes in order, those equal to the one before or after, or to another in their text."""
     held = None  # the last suffix so far, and whether it equals the one before it
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [c.to_numpy() for c in batch.columns]
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if held is not None:
             columns = [np.concatenate([[h], c]).astype(c.dtype) for h, c in zip(held[0], columns)]
-        _, _, prefix, below = columns
+        _, _, prefix, below, twice = columns
         same = (prefix[1:] == prefix[:-1]) & (below[1:] == below[:-1])
-        repeated = np.append(same, False) | np.insert(same, 0, held is not None and held[1])
+        repeated = np.append(same, False) | np.insert(same, 0, held is not None and held[1]) | twice
         held = [c[-1] for c in columns], bool(repeated[-1])
         found = np.flatnonzero(repeated[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(columns[0][found]), pa.array(columns[1][found])], ["text_id", "start"])
@@ -135,9 +141,8 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     """Where repeated runs start, by text.
 
     `texts` has `text_id`, equal for equal texts, and `text`. Returns `text_id`,
-    `copies` (rows with this text) and `starts` (first words of its repeated runs
-    that other texts, or another place of this one, hold too), for texts that have
-    either. Every run of a text with two copies or more is repeated.
+    `copies` (rows with this text) and `starts` (first words of its repeated runs;
+    of equal runs in one text, one is listed), for texts that have either. Every run of a text with two copies or more is repeated.
     """
     anchored = stored(texts.mapInArrow(_anchor_rows, "text_id bigint, anchors array<bigint>"), "anchors")
     long_ = anchored.where(F.size("anchors") > 0)
@@ -148,19 +153,29 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     shared = single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     marks = single.distinct().join(shared, "anchor").groupBy("text_id").agg(
         F.collect_list("anchor").alias("shared"), F.collect_list(F.when(F.col("n") > LARGE_GROUP, F.col("anchor"))).alias("often"))
-    kind = "text_id bigint, start int, prefix bigint, below bigint"
+    kind = "text_id bigint, start int, prefix bigint, below bigint, twice boolean"
     suffixes = texts.join(marks, "text_id").select("text_id", "text", "shared", "often").mapInArrow(_suffix_rows, f"{kind}, large boolean")
     suffixes = stored(suffixes, "suffixes")
 
     small = suffixes.where("not large").drop("large")
     small = small.repartition("prefix").sortWithinPartitions("prefix", "below").mapInArrow(_equal_neighbours, "text_id bigint, start int")
     large = suffixes.where("large")
-    equal = large.groupBy("prefix", "below").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix", "below")
+    equal = large.groupBy("prefix", "below").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("prefix", "below")
     found = small.unionByName(large.join(equal, ["prefix", "below"]).select("text_id", "start"))
     starts = found.groupBy("text_id").agg(F.collect_list("start").alias("starts"))
     return several.join(starts, "text_id", "full")
 
 
+def _all_places(words: Words, text: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """First words of all runs equal to a listed run of the same text."""
+    if not len(start):
+        return np.zeros(0, np.int64)
+    first, owner = words.windows(RUN_WORDS)
+    runs = _in_text(owner, run_hashes(words.hashes(), first, first + RUN_WORDS))
+    listed = np.searchsorted(first, words.first[:-1][text] + start)
+    return first[_inside(runs, np.sort(runs[listed]))]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         place = batch.schema.names.index("text")
@@ -170,7 +185,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edge = np.zeros(len(words) + 1, np.int64)
             starts = part.column(part.schema.names.index("starts"))
             lengths = starts.value_lengths().fill_null(0).to_numpy()
-            first = np.repeat(words.first[:-1], lengths) + starts.flatten().to_numpy()
+            first = _all_places(words, np.repeat(np.arange(end - row), lengths), starts.flatten().to_numpy())
             whole = np.flatnonzero(part.column(part.schema.names.index("copies")).fill_null(0).to_numpy() > 1)
             whole = whole[words.counts[whole] >= RUN_WORDS]
             np.add.at(edge, first, 1)
