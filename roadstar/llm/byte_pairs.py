@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from roadstar.llm.pretokens import token_bounds
 from roadstar.llm.words import byte_run_hashes, text_slices
 
-CACHE_PIECES = 2_000_000
+CACHE_PIECES = 1_000_000
 """Pre-tokens that a worker keeps; beyond that the cache starts anew."""
 
 
@@ -248,7 +248,7 @@ def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
             # A batch is decoded in pieces of bounded size.
             row = 0
             while row < len(tokens):
-                end = max(row + 1, int(np.searchsorted(borders, borders[row] + (1 << 22), "right")) - 1)
+                end = max(row + 1, int(np.searchsorted(borders, borders[row] + (1 << 20), "right")) - 1)
                 raw = tokens.buffers()[2]
                 ids = np.frombuffer(raw, "<u4", (borders[end] - borders[row]) // 4, borders[row]) if raw else np.zeros(0, "<u4")
                 upto = np.concatenate([[0], np.cumsum(vocabulary.lengths[ids])])

@@ -138,9 +138,9 @@ def _verify(pairs: DataFrame, bag_table: DataFrame) -> DataFrame:
     """The pairs `a`, `b` whose bags are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            keep = pa.array([bag_similarity(x, y) >= SIMILARITY for x, y in zip(left, right)], pa.bool_())
-            yield batch.select([0, 1]).filter(keep)
+            bags = zip(batch.column(2), batch.column(3))  # views, one pair at a time
+            keep = [bag_similarity(x.as_buffer(), y.as_buffer()) >= SIMILARITY for x, y in bags]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     joined = pairs.join(bag_table.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
     joined = joined.join(bag_table.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
