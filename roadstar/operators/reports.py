@@ -29,6 +29,14 @@ def _check_state(uf: str | None) -> str | None:
     return uf.upper()
 
 
+def check_page(limit: int, start: int, uf: str | None = None) -> None:
+    """Raise a ValueError for a page that cannot be asked for, before any work."""
+    _check_limit(limit, MAX_PAGE)
+    _check_state(uf)
+    if start is None or not isinstance(start, int) or isinstance(start, bool) or start < 0:
+        raise ValueError(f"a page starts at a non-negative integer, got {start!r}")
+
+
 def filter_state(details: DataFrame, uf: str | None) -> DataFrame:
     """Rows of one state, the code given in any case; ``None`` keeps all."""
     code = _check_state(uf)
@@ -49,9 +57,7 @@ def page_keyset(details: DataFrame, after: int = 0, limit: int = DEFAULT_PAGE, u
     null, so a full last page is followed by an empty one. The key filter
     reaches the fact scan, where files sorted by key skip earlier row groups.
     """
-    _check_limit(limit, MAX_PAGE)
-    if after is None or not isinstance(after, int) or after < 0:
-        raise ValueError(f"after must be a non-negative integer, got {after!r}")
+    check_page(limit, after, uf)
     rows = filter_state(details, uf).where(F.col("sk_acidente") > F.lit(after))
     page = rows.orderBy("sk_acidente").limit(limit)
     # The page holds at most 500 rows, so the window over it is tiny.
@@ -64,9 +70,7 @@ def page_keyset(details: DataFrame, after: int = 0, limit: int = DEFAULT_PAGE, u
 
 def page_offset(details: DataFrame, offset: int = 0, limit: int = DEFAULT_PAGE, uf: str | None = None) -> DataFrame:
     """Detail rows in key order after skipping ``offset`` (matching) rows."""
-    _check_limit(limit, MAX_PAGE)
-    if offset is None or not isinstance(offset, int) or offset < 0:
-        raise ValueError(f"offset must be a non-negative integer, got {offset!r}")
+    check_page(limit, offset, uf)
     return filter_state(details, uf).orderBy("sk_acidente").offset(offset).limit(limit)
 
 

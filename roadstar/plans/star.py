@@ -54,12 +54,22 @@ def _dims(wh: Warehouse) -> dict[str, DataFrame]:
     return {spec.table: wh.read(spec.table) for spec in DIMENSIONS}
 
 
-def details(wh: Warehouse) -> DataFrame:
+def details(wh: Warehouse, fact: DataFrame | None = None) -> DataFrame:
+    """Detail rows of the whole fact, or of the fact rows given."""
     d = _dims(wh)
-    return details_op(wh.read("fato_acidente"), d["dim_tempo"], d["dim_localizacao"], d["dim_causa"],
+    return details_op(wh.read("fato_acidente") if fact is None else fact, d["dim_tempo"], d["dim_localizacao"], d["dim_causa"],
                       d["dim_tipo_acidente"])
 
 
+def facts_in_state(wh: Warehouse, uf: str | None) -> DataFrame:
+    """Fact rows in key order, of one state or all, without joining any attribute."""
+    fact = wh.read("fato_acidente")
+    if uf is not None:
+        places = reports.filter_state(wh.read("dim_localizacao"), uf).select("sk_localizacao")
+        fact = fact.join(places, "sk_localizacao", "left_semi")
+    return fact.orderBy("sk_acidente")
+
+
 # Dimensions -----------------------------------------------------------------
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,20 +185,24 @@ def top_causes(spark: SparkSession, data_dir: str, ano: int | None = None, limit
 
 def page_keyset(spark: SparkSession, data_dir: str, after: int = 1000, limit: int = 500, uf: str | None = "pr") -> DataFrame:
     """One page of Paraná accident details after key 1000, with its cursor."""
-    reports._check_limit(limit, reports.MAX_PAGE)
+    reports.check_page(limit, after, uf)
     wh = star_warehouse(spark, data_dir, "page_keyset")
-    return reports.page_keyset(details(wh), after, limit, uf)
+    # The page is cut from the fact first, so only its rows meet the dimensions.
+    rows = facts_in_state(wh, uf).where(F.col("sk_acidente") > after).limit(limit)
+    return reports.page_keyset(details(wh, rows), after, limit)
 
 
 def page_offset(spark: SparkSession, data_dir: str, offset: int = 1000, limit: int = 500, uf: str | None = None) -> DataFrame:
     """One page of accident details after skipping 1000 rows in key order."""
-    reports._check_limit(limit, reports.MAX_PAGE)
+    reports.check_page(limit, offset, uf)
     wh = star_warehouse(spark, data_dir, "page_offset")
-    return reports.page_offset(details(wh), offset, limit, uf)
+    rows = facts_in_state(wh, uf).offset(offset).limit(limit)
+    return details(wh, rows).orderBy("sk_acidente")
 
 
 def filter_state(spark: SparkSession, data_dir: str, uf: str = "pr") -> DataFrame:
     """Every accident detail row of Paraná."""
+    reports.check_page(1, 0, uf)
     wh = star_warehouse(spark, data_dir, "filter_state")
     return reports.filter_state(details(wh), uf).select(*DETAIL_COLUMNS)
 
