@@ -161,7 +161,10 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     small = small.repartition("prefix").sortWithinPartitions("prefix", "below").mapInArrow(_equal_neighbours, "text_id bigint, start int")
     large = suffixes.where("large")
     equal = large.groupBy("prefix", "below").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("prefix", "below")
-    found = small.unionByName(large.join(equal, ["prefix", "below"]).select("text_id", "start"))
+    # Runs that their own text repeats are settled; only the others ask for their group's size.
+    settled = large.where("twice").select("text_id", "start")
+    asking = large.where("not twice").join(equal, ["prefix", "below"]).select("text_id", "start")
+    found = small.unionByName(settled).unionByName(asking)
     starts = found.groupBy("text_id").agg(F.collect_list("start").alias("starts"))
     return several.join(starts, "text_id", "full")
 
