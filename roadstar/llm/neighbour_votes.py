@@ -25,6 +25,8 @@ from roadstar.llm.words import text_slices
 MAX_LABELLED = 4_000
 """Labelled vectors that are broadcast, at most (about); 64 numbers each."""
 DIMENSIONS = 64
+SPARE_DIMENSIONS, ITERATIONS = 16, 8
+"""Further columns and rounds of the decomposition, for its accuracy."""
 NEIGHBOURS = 15
 SHARPNESS = 8
 """Votes weigh the cosine to this power."""
@@ -73,6 +75,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _main_directions(matrix: np.ndarray) -> np.ndarray:
+    """The right singular vectors of the largest singular values, by subspace iteration.
+
+    Only a few columns more than the result are held, never a square of the terms.
+    """
+    start = np.random.default_rng(0).standard_normal((matrix.shape[1], DIMENSIONS + SPARE_DIMENSIONS))
+    basis = np.linalg.qr(start.astype(np.float32))[0]
+    for _ in range(ITERATIONS):
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+    seen = (matrix @ basis).astype(np.float64)
+    values, turn = np.linalg.eigh(seen.T @ seen)
+    return basis @ turn[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     projection: np.ndarray
@@ -110,11 +126,10 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         return None
     table = table.sort_values(["doc_id", "terms"])
     terms = np.stack([np.frombuffer(t, np.float16) for t in table["terms"]]).astype(np.float32)
-    rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 1
-    weighted = (terms * rarity).astype(np.float64)
-    values, directions = np.linalg.eigh(weighted.T @ weighted)
-    projection = (rarity[:, None] * directions[:, np.argsort(-values)[:DIMENSIONS]]).astype(np.float32)
-    return QualityModel(projection, _unit(terms @ projection), table["label"].to_numpy(np.float64))
+    rarity = (np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1).astype(np.float32)
+    terms *= rarity
+    directions = _main_directions(terms)
+    return QualityModel(rarity[:, None] * directions, _unit(terms @ directions), table["label"].to_numpy(np.float64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
