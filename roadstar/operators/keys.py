@@ -22,6 +22,7 @@ def assign_dense_keys(
     base: int | Column = 0,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     partition_cols: list[str] | None = None,
+    bucket_by: Column | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = base + 1, 2, ... in ascending ``order_cols`` order.
 
@@ -30,18 +31,25 @@ def assign_dense_keys(
     input. With ``partition_cols`` (a prefix of ``order_cols``) numbering
     restarts at base + 1 for each of their values, which ranks rows within
     a group without sending a whole group through one task.
+
+    ``bucket_by`` replaces the buckets of the last column by an expression
+    that never falls in ``order_cols`` order; the order columns may then have
+    any type.
     """
     partition_cols = partition_cols or []
     *prefix, last = order_cols
-    bucket = prefix + ["_key_bucket"]
-    staged = df.withColumn("_key_bucket", F.shiftright(F.col(last).cast("long"), bucket_bits))
+    if bucket_by is None:
+        bucket, inner = prefix + ["_key_bucket"], [last]
+        bucket_by = F.shiftright(F.col(last).cast("long"), bucket_bits)
+    else:
+        bucket, inner = partition_cols + ["_key_bucket"], order_cols
+    staged = df.withColumn("_key_bucket", bucket_by)
 
-    within = Window.partitionBy(*bucket).orderBy(F.col(last))
+    within = Window.partitionBy(*bucket).orderBy(*inner)
     numbered = staged.withColumn("_key_rank", F.row_number().over(within))
 
     # One row per bucket: this table shrinks the data by about 2^bucket_bits,
-    # so its running total is cheap even in one task. It is computed from the
-    # numbered rows so that both branches share one shuffle of the input.
+    # so its running total is cheap even in one task.
     sizes = numbered.groupBy(*bucket).agg(F.max("_key_rank").alias("_key_size"))
     running = (
         Window.partitionBy(*partition_cols)

@@ -71,10 +71,10 @@ def attach_keys(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return lookup_condition(out, dims["dim_condicao"])
 
 
-def project_fact(keyed: DataFrame) -> DataFrame:
-    """Fact-shaped rows for silver rows with a time and a location key."""
+def project_fact(keyed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Fact-shaped rows for silver rows with a time and a location key, after the columns in ``keep``."""
     return keyed.where(F.col("sk_tempo").isNotNull() & F.col("sk_localizacao").isNotNull()).select(
-        "sk_tempo", "sk_localizacao", "sk_causa", "sk_tipo", "sk_condicao",
+        *(keep or []), "sk_tempo", "sk_localizacao", "sk_causa", "sk_tipo", "sk_condicao",
         *FACT_MEASURES, "horario", F.col("id").alias("source_id"),
     )
 

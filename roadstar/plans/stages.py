@@ -51,6 +51,7 @@ def reject_rows(df: DataFrame, stage: str, error_type: F.Column | str, payload:
         F.col("source_row").cast("long"),
         payload.alias("payload"),
         F.current_timestamp().alias("rejected_at"),
+        (F.col("message_id") if "message_id" in df.columns else F.lit(None)).cast("long").alias("message_id"),
     )
 
 
@@ -72,26 +73,35 @@ def decided_positions(wh: Warehouse, files: list[str] | None = None) -> DataFram
     return silver.unionByName(rejected)
 
 
+ARRIVAL = ["published_at", "message_id", "record_no"]
+
+
 def store_silver(wh: Warehouse, raw_rows: DataFrame, files: list[str] | None = None) -> TransformResult:
     """Clean new positions of ``raw_rows`` into silver; reject the rest.
 
     ``raw_rows`` holds one row per position: ``source_file``,
     ``source_row`` and the 29 raw text columns (missing ones may be absent).
     Ids continue above the stored maximum, dense in (source_file,
-    source_row) order. Undated rows are rejected as ``no_date`` and dated
+    source_row) order, or in order of arrival for queue records, which carry
+    the ``ARRIVAL`` columns. A column ``raw_record`` with the record's own text
+    goes into its reject; else the raw columns do, as JSON. Undated rows are rejected as ``no_date`` and dated
     rows with an overflowing value as ``overflow``. ``files`` names the
     yearly files the batch touches when the caller knows them cheaply;
     otherwise they are read from ``raw_rows``.
     """
     spark = wh.spark
     present = set(raw_rows.columns)
+    queued = set(ARRIVAL) <= present
+    own_text = "raw_record" in present
     raw = raw_rows.select(
         *POSITION,
+        *(ARRIVAL if queued else []),
+        *(["raw_record"] if own_text else []),
         *[F.col(c).cast("string") if c in present else F.lit(None).cast("string").alias(c) for c in EXPECTED_COLUMNS],
     )
     files = batch_files(raw) if files is None else files
     fresh = raw.join(decided_positions(wh, files), POSITION, "left_anti")
-    cleaned = clean_records(fresh)
+    cleaned = clean_records(fresh, keep_raw=not own_text)
 
     # One pass over the input: the cleaned rows are written once and both
     # silver and the rejects are read from that copy.
@@ -110,13 +120,29 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame, files: list[str] | None = N
     if counts.get(OK, 0):
         base = wh.max_value("silver", "id")
         good = staged.where(F.col("outcome") == OK).drop("outcome", "raw_record")
-        keyed = assign_dense_keys(good, POSITION, "id", base).withColumn("processed_at", F.current_timestamp())
-        wh.append("silver", keyed, sort_by=["id"])
+        if queued:  # one bucket per second of publication
+            keyed = assign_dense_keys(good, ARRIVAL, "id", base, bucket_by=F.unix_seconds("published_at"))
+        else:
+            keyed = assign_dense_keys(good, POSITION, "id", base)
+        wh.append("silver", keyed.withColumn("processed_at", F.current_timestamp()), sort_by=["id"])
 
     wh.remove_scratch(scratch)
     return TransformResult(counts.get(OK, 0), counts.get(NO_DATE, 0), counts.get(OVERFLOW, 0))
 
 
+def snapshot_run(wh: Warehouse, run_id: str, above: int) -> DataFrame:
+    """Write the silver rows with an id beyond ``above`` as the snapshot of one run.
+
+    Only the 29 typed columns are written. Without such rows nothing is.
+    """
+    rows = wh.read("silver").where(F.col("id") > above).select(*EXPECTED_COLUMNS)
+    if rows.isEmpty():
+        return rows
+    folder = wh.path(f"snapshots/run={run_id}")
+    rows.write.parquet(folder)
+    return wh.spark.read.schema(rows.schema).parquet(folder)
+
+
 def load_high_water_mark(wh: Warehouse) -> int:
     """Largest silver id already handled by a completed load."""
     return wh.max_value("load_state", "max_silver_id")
@@ -146,14 +172,14 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
         sizes[spec.table] = base + members[spec.table]
 
     dims = {spec.table: broadcast_if_small(wh.read(spec.table), rows=sizes[spec.table]) for spec in DIMENSIONS}
-    keyed = attach_keys(silver, dims)
-    facts = project_fact(keyed)
-
     # A load that crashed after writing its facts must not add them twice.
-    loaded = wh.read("fato_acidente").where(F.col("source_id") > hwm).select("source_id")
-    facts = facts.join(loaded, "source_id", "left_anti")
+    loaded = wh.read("fato_acidente").where(F.col("source_id") > hwm).select(F.col("source_id").alias("id"))
+    # Silver rows are dated, so those with a state are the ones that become facts.
+    # They get their keys before the lookups, which then run once.
+    located = silver.where(F.col("uf").isNotNull()).join(loaded, "id", "left_anti")
     fact_base = wh.max_value("fato_acidente", "sk_acidente")
-    fact_rows = assign_dense_keys(facts, ["source_id"], "sk_acidente", fact_base).withColumn(
+    numbered = assign_dense_keys(located, ["id"], "sk_acidente", fact_base)
+    fact_rows = project_fact(attach_keys(numbered, dims), keep=["sk_acidente"]).withColumn(
         "loaded_at", F.current_timestamp()
     )
     n_facts = wh.append("fato_acidente", fact_rows, sort_by=["sk_acidente"])

@@ -2,25 +2,21 @@
 
 Each function takes a Spark session and the folder holding the landed tables.
 Streaming jobs publish the queued messages into a queue folder of the run's
-warehouse and consume it with Structured Streaming, in several micro-batches.
+warehouse and consume it with Structured Streaming.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.model import EXPECTED_COLUMNS
-from roadstar.operators.cleaning import NO_DATE, OVERFLOW, clean_records
 from roadstar.plans.inputs import read_input
-from roadstar.plans.stages import reject_rows
+from roadstar.plans.stages import snapshot_run
 from roadstar.session import run_folder
 from roadstar.sources import messages as msg
 from roadstar.streaming.silver_stream import (
-    earliest_records,
     handle_messages,
     publish,
     stream_state_counts as run_state_counts,
@@ -28,19 +24,12 @@ from roadstar.streaming.silver_stream import (
 )
 from roadstar.warehouse import Warehouse
 
-# Publication slices of the queue: at least three, so that the stream runs
-# several micro-batches and resumes from its checkpoint between them.
-MIN_QUEUE_SLICES = 3
-MESSAGES_PER_SLICE = 20_000
-
 
 def streamed_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """A new warehouse whose silver was filled by streaming the queue."""
     wh = Warehouse(spark, run_folder(spark, label))
-    messages = read_input(spark, data_dir, "queue_messages")
-    slices = max(MIN_QUEUE_SLICES, -(-messages.count() // MESSAGES_PER_SLICE))
-    publish(messages, wh.path("queue"), slices)
-    stream_to_silver(spark, wh, wh.path("queue"), wh.path("_checkpoints/silver"), files_per_batch=1)
+    publish(read_input(spark, data_dir, "queue_messages"), wh.path("queue"))
+    stream_to_silver(spark, wh, wh.path("queue"), wh.path("_checkpoints/silver"))
     return wh
 
 
@@ -59,32 +48,14 @@ def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows one transform run stored, written to a run-stamped snapshot."""
     wh = streamed_warehouse(spark, data_dir, "snapshot_silver")
-    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    stored = wh.read("silver")
-    folder = wh.path(f"snapshots/run={run_id}")
-    if stored.limit(1).count() == 0:
-        return stored.select(*EXPECTED_COLUMNS)
-    stored.select(*EXPECTED_COLUMNS).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return snapshot_run(wh, uuid.uuid4().hex, above=0)
 
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing messages and failing records, with a reason; the rest goes on."""
-    messages = read_input(spark, data_dir, "queue_messages")
-    records, bad = earliest_records(messages)
-    cleaned = clean_records(records, keep_raw=False).where(F.col("outcome").isin(NO_DATE, OVERFLOW))
-    record_rejects = cleaned.select(
-        "message_id", F.col("outcome").alias("error_type"), "source_row",
-        F.to_json("fields").alias("payload"), "source_file",
-    )
-    message_rejects = bad.select(
-        "message_id", F.lit("bad_message").alias("error_type"), F.lit(None).cast("long").alias("source_row"),
-        F.col("body").alias("payload"), "source_file",
-    )
-    out = message_rejects.unionByName(record_rejects)
+    """Failing messages and failing records, with a reason; the rest goes on to silver."""
     wh = Warehouse(spark, run_folder(spark, "isolate_failures"))
-    wh.append("rejects", reject_rows(out, "transform", F.col("error_type"), F.col("payload")))
-    return out.drop("source_file")
+    handle_messages(wh, read_input(spark, data_dir, "queue_messages"))
+    return wh.read("rejects").select("message_id", "error_type", "source_row", "payload")
 
 
 def drain(wh: Warehouse, messages: DataFrame, n: int) -> None:

@@ -15,6 +15,8 @@ from roadstar.model import EXPECTED_COLUMNS, MESSAGE_SIZE, RAW_VALUE_COLUMNS
 from roadstar.operators.keys import assign_dense_keys
 
 RECORDS = "array<map<string,string>>"
+FLAT_OBJECT = r'\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+"""A JSON object without inner objects, as written; braces inside strings do not count."""
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
-    """Add ``records`` (the parsed array) and ``good``.
+    """Add ``records`` (the parsed array), ``texts`` (each record's JSON) and ``good``.
 
     A body is good when it parses as a JSON array whose elements are all
     objects, the empty array included. Text after the closing bracket makes
@@ -33,7 +35,12 @@ def parse_bodies(messages: DataFrame) -> DataFrame:
     records = F.from_json(F.col("body"), RECORDS)
     closed = F.rtrim(F.col("body")).endswith("]") & F.ltrim(F.col("body")).startswith("[")
     good = closed & records.isNotNull() & F.forall(records, lambda r: r.isNotNull())
-    return messages.select("*", records.alias("records"), F.coalesce(good, F.lit(False)).alias("good"))
+    written = F.regexp_extract_all(F.col("body"), F.lit(FLAT_OBJECT), F.lit(0))
+    # Records with inner objects are told apart by the parser, which drops white space.
+    texts = F.when(F.size(written) == F.size(records), written).otherwise(F.from_json(F.col("body"), "array<string>"))
+    return messages.select(
+        "*", records.alias("records"), texts.alias("texts"), F.coalesce(good, F.lit(False)).alias("good")
+    )
 
 
 def unpack(messages: DataFrame) -> DataFrame:

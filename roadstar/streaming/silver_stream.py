@@ -1,11 +1,11 @@
 """Structured Streaming from the message queue into silver, exactly once per position.
 
-Messages are published as Parquet files into a queue folder, one folder per
-publication slice in publication order. A file-source stream reads them;
-each micro-batch is handled by ``foreachBatch``, which
+Messages are published as Parquet files into a queue folder. A file-source
+stream reads all that arrived since its last micro-batch; each micro-batch is
+handled by ``foreachBatch``, which
 
 1. keeps the first delivery of each message not yet in the message log,
-2. rejects bad messages and explodes the records of good ones,
+2. rejects bad messages and records without a file position,
 3. keeps, per file position, the record of the earliest-published message,
 4. cleans and stores new positions in silver (rejecting undated and
    overflowing rows), skipping positions already stored or rejected,
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstar.operators.cleaning import POSITION
-from roadstar.plans.stages import TransformResult, reject_rows, store_silver
+from roadstar.plans.stages import ARRIVAL, TransformResult, reject_rows, store_silver
 from roadstar.sources import messages as msg
 from roadstar.warehouse import Warehouse
 
@@ -39,101 +39,73 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
+BAD_MESSAGE, NO_POSITION = "bad_message", "no_position"
 
-def publish(
-    messages: DataFrame, queue_dir: str, slices: int | None = 1, messages_per_slice: int = 20_000
-) -> int:
-    """Write messages into ``queue_dir`` in publication order.
 
-    Messages are cut into ``slices`` consecutive ranges of publication time,
-    each written as one file in its own folder (``slice=00000``, ...) after
-    the previous one, so a file stream reads earlier messages first; inside
-    a micro-batch the earliest message wins anyway. Slice bounds come from
-    approximate quantiles, so no global sort is needed. With ``slices`` of
-    None the count follows the data, ``messages_per_slice`` per slice, so
-    each single-task slice stays small. This publishes arrivals; a large
-    backlog is better handled in one parallel batch with ``handle_messages``,
-    where the earliest message wins inside the batch.
+def publish(messages: DataFrame, queue_dir: str) -> None:
+    """Append messages to the queue folder in one parallel job.
+
+    Everything published since the last micro-batch is handled together, in
+    order of publication time, so the order of the files does not matter.
     """
     rows = messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
-    if slices is None:
-        slices = max(1, -(-rows.count() // messages_per_slice))
-
-    def write(part: DataFrame, i: int) -> None:
-        part.coalesce(1).sortWithinPartitions("published_at", "message_id").write.mode("append").parquet(
-            f"{queue_dir}/slice={i:05d}"
-        )
-
-    if slices <= 1:
-        write(rows, 0)
-        return 1
-    micros = F.unix_micros("published_at").cast("double")
-    qs = [i / slices for i in range(1, slices)]
-    bounds = rows.select(F.percentile_approx(micros, qs, 100_000).alias("b")).first()["b"]
-    edges = [None] + list(bounds) + [None]
-    written = 0
-    for i in range(slices):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        write(rows.where(cond), i)
-        written += 1
-    return written
-
-
-def earliest_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Good records (one per position, earliest message first) and bad messages."""
-    parsed = msg.parse_bodies(msg.first_deliveries(messages))
-    bad = parsed.where(~F.col("good")).select("message_id", "source_file", "published_at", "body")
+    rows.write.mode("append").parquet(queue_dir)
+
+
+def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records with a file position (per position the earliest), and rejects.
+
+    Rejects are bad messages, with their body, and records of good messages
+    without a file or row, with their own text.
+    """
+    parsed = msg.parse_bodies(messages)
+    bad = parsed.where(~F.col("good")).select(
+        "message_id", F.lit(BAD_MESSAGE).alias("error_type"), "source_file",
+        F.lit(None).cast("long").alias("source_row"), F.col("body").alias("payload"),
+    )
     records = parsed.where(F.col("good")).select(
-        "message_id", "published_at", F.posexplode("records").alias("pos", "fields")
+        "message_id", "published_at", F.posexplode(F.arrays_zip("records", "texts")).alias("pos", "record")
     ).select(
-        "message_id", "published_at", (F.col("pos") + 1).alias("record_no"), "fields",
-        F.col("fields")["_source_file"].alias("source_file"),
-        F.col("fields")["source_row"].try_cast("double").cast("long").alias("source_row"),
+        "message_id", "published_at", (F.col("pos") + 1).alias("record_no"),
+        F.col("record.records").alias("fields"), F.col("record.texts").alias("raw_record"),
+        F.col("record.records")["_source_file"].alias("source_file"),
+        F.col("record.records")["source_row"].try_cast("double").cast("long").alias("source_row"),
     )
-    first = Window.partitionBy(*POSITION).orderBy("published_at", "message_id", "record_no")
-    records = records.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-    return msg.conform_records(records, ["message_id", "published_at", "record_no", "fields", *POSITION]), bad
+    placed = F.col("source_file").isNotNull() & F.col("source_row").isNotNull()
+    lost = records.where(~placed).select(
+        "message_id", F.lit(NO_POSITION).alias("error_type"), "source_file", "source_row",
+        F.col("raw_record").alias("payload"),
+    )
+    first = Window.partitionBy(*POSITION).orderBy(*ARRIVAL)
+    records = records.where(placed).withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+    return msg.conform_records(records, [*ARRIVAL, "raw_record", *POSITION]), bad.unionByName(lost)
 
 
 def handle_messages(wh: Warehouse, messages: DataFrame) -> TransformResult:
     """Clean one set of messages into silver and record them in the message log."""
-    messages = messages.persist()
     handled = wh.read("message_log").select("message_id")
-    fresh = messages.join(handled, "message_id", "left_anti")
-    records, bad = earliest_records(fresh)
+    fresh = msg.first_deliveries(messages.join(handled, "message_id", "left_anti")).persist()
+    records, rejects = split_messages(fresh)
 
-    seen = wh.read("rejects").where(F.col("error_type") == "bad_message").select(
-        F.xxhash64("source_file", "payload").alias("_h")
-    )
-    bad_rows = bad.select("source_file", F.lit(None).cast("long").alias("source_row"), F.col("body").alias("payload"))
-    bad_rows = bad_rows.join(seen, F.xxhash64(bad_rows["source_file"], bad_rows["payload"]) == seen["_h"], "left_anti")
-    wh.append("rejects", reject_rows(bad_rows, "transform", "bad_message", F.col("payload")))
+    # All rejects of a message are written by one job, so a message that has one has all.
+    seen = wh.read("rejects").where(F.col("error_type").isin(BAD_MESSAGE, NO_POSITION)).select("message_id")
+    rejects = rejects.join(seen, "message_id", "left_anti")
+    wh.append("rejects", reject_rows(rejects, "transform", F.col("error_type"), F.col("payload")))
 
-    result = store_silver(wh, records.where(F.col("source_row").isNotNull()))
+    result = store_silver(wh, records)
 
-    now = datetime.now(timezone.utc)
-    parsed = msg.parse_bodies(msg.first_deliveries(fresh)).select(
+    log = msg.parse_bodies(fresh).select(
         "message_id", F.when(F.col("good"), "processed").otherwise("failed").alias("status"),
-        F.lit(now).alias("handled_at"),
+        F.lit(datetime.now(timezone.utc)).alias("handled_at"),
     )
-    wh.append("message_log", parsed)
-    messages.unpersist()
+    wh.append("message_log", log)
+    fresh.unpersist()
     return result
 
 
-def stream_to_silver(
-    spark: SparkSession, wh: Warehouse, queue_dir: str, checkpoint: str, files_per_batch: int | None = None
-) -> None:
+def stream_to_silver(spark: SparkSession, wh: Warehouse, queue_dir: str, checkpoint: str) -> None:
     """Drain everything pending in ``queue_dir`` into silver, then stop."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(queue_dir)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(queue_dir)
     query = (
         stream.writeStream.foreachBatch(lambda batch, _: handle_messages(wh, batch))
         .option("checkpointLocation", checkpoint)

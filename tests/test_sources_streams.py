@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from roadstar.functions import parse_date
 from roadstar.plans.sources import NoInputError, land_lines, resolve_and_record
 from roadstar.session import run_folder
 from roadstar.sources import messages as msg
@@ -131,9 +132,9 @@ def test_stream_restart_and_replay_add_nothing(spark):
     wh = Warehouse(spark, run_folder(spark, "stream"))
     queue = wh.path("queue")
     publish(messages.where("message_id <= 2"), queue)
-    stream_to_silver(spark, wh, queue, wh.path("_cp"), files_per_batch=1)
+    stream_to_silver(spark, wh, queue, wh.path("_cp"))
     publish(messages.where("message_id > 2"), queue)
-    stream_to_silver(spark, wh, queue, wh.path("_cp"), files_per_batch=1)
+    stream_to_silver(spark, wh, queue, wh.path("_cp"))
     handle_messages(wh, messages)  # a replay of everything adds nothing
     # Position 2 first arrives undated, and the earliest record wins.
     silver = {(r["source_row"], r["uf"]) for r in wh.read("silver").collect()}
@@ -143,6 +144,39 @@ def test_stream_restart_and_replay_add_nothing(spark):
     assert reasons == ["bad_message", "no_date"]
 
 
+def test_every_failure_is_set_aside_with_its_own_text(spark):
+    from roadstar.streaming.silver_stream import handle_messages
+
+    undated = record(5, data_inversa="sem data")
+    placeless = '{"data_inversa": "2022-01-01", "uf": "PR", "mortos": 1}'
+    rows = [(1, 9, 1, f"[{record(1)}, {undated}, {placeless}, {placeless}]"), (2, 1, 1, "null"), (3, 2, 1, "null"),
+            (4, 3, 1, "[" + record(7) + "]")]
+    wh = Warehouse(spark, run_folder(spark, "failures"))
+    messages = message_frame(spark, rows)
+    handle_messages(wh, messages.where("message_id < 3"))
+    handle_messages(wh, messages)
+    got = sorted((r["message_id"], r["error_type"], r["payload"]) for r in wh.read("rejects").collect())
+    assert got == [(1, "no_date", undated), (1, "no_position", placeless), (1, "no_position", placeless),
+                   (2, "bad_message", "null"), (3, "bad_message", "null")]
+    assert sorted(r["source_row"] for r in wh.read("silver").collect()) == [1, 7]
+
+
+def test_ids_follow_publication_not_file_position(spark):
+    from roadstar.streaming.silver_stream import handle_messages
+
+    rows = [(1, 3, 1, f"[{record(1)}, {record(2)}]"), (2, 1, 1, f"[{record(9)}, {record(8)}]"), (3, 2, 1, f"[{record(5)}]")]
+    wh = Warehouse(spark, run_folder(spark, "arrival"))
+    handle_messages(wh, message_frame(spark, rows))
+    got = [(r["id"], r["source_row"]) for r in wh.read("silver").orderBy("id").collect()]
+    assert got == [(1, 9), (2, 8), (3, 5), (4, 1), (5, 2)]
+
+
+def test_repeated_header_names_are_numbered(spark):
+    files = catalogue(spark, [("acidentes_2022.csv", 2022, "uf;a;a;a.1;;")])
+    text = lines(spark, [("acidentes_2022.csv", 2, "PR;1;2;3;4;5")])
+    assert yf.scan_csv(text, files).first()["fields"] == {"uf": "PR", "a": "1", "a.2": "2", "a.1": "3", "": "4", ".1": "5"}
+
+
 def test_files_on_disk_keep_bytes_and_line_numbers(spark, tmp_path):
     from roadstar.sources.files import read_lines, split_header
 
@@ -192,6 +226,11 @@ def test_daily_load_from_files_twice(spark, tmp_path):
     assert log[(first, "load")] == (2, True)
     assert log[(first, "quality")] == (0, True)
     assert [log[(second, s)][0] for s in ("ingestion", "transform", "load")] == [0, 0, 0]
+    (tmp_path / "acidentes_2023.csv").write_bytes(f"{header}\n2023-01-02;SC;101;1;X;y;0;1\n".encode("latin-1"))
+    third = run_daily_from_files(wh, str(tmp_path), years=[2023])
+    snapshots = spark.read.parquet(wh.path("snapshots"))
+    assert {(r["run"], r["uf"]) for r in snapshots.select("run", "uf").collect()} == {
+        (first, "PR"), (first, "SP"), (first, None), (third, "SC")}
     reasons = sorted((r["stage"], r["error_type"]) for r in wh.read("rejects").collect())
     assert reasons == [("ingestion", "bad_line"), ("ingestion", "missing_file"), ("load", "no_location"),
                        ("transform", "no_date")]
@@ -252,6 +291,11 @@ def test_stream_keeps_the_earliest_record_of_each_position(spark, mid_dir):
     silver = stream_messages_to_silver(spark, mid_dir)
     got = {(r["source_file"], r["source_row"]): r for r in silver.collect()}
     assert set(got) <= set(best)
+    undated = sum(1 for r in silver.sparkSession.createDataFrame(
+        [(next((v for k, v in rec.items() if k.strip().lower() == "data_inversa"), None),) for rec in best.values()],
+        "data_inversa string").select(parse_date("data_inversa").alias("d")).collect() if r["d"] is None)
+    assert len(best) - undated - len(got) <= len(best) // 100  # the rest overflows a type
+    assert got
     for key, r in got.items():
         rec = {k.lower().strip().replace(" ", "_"): v for k, v in best[key].items()}
         assert (rec.get("municipio") or "").strip() == (r["municipio"] or "")
