@@ -17,19 +17,38 @@ from pyspark.sql import functions as F
 from roadstar.operators.cleaning import POSITION
 from roadstar.plans.inputs import read_input
 from roadstar.plans.sources import land_lines
-from roadstar.plans.stages import QualityGateError, enforce_quality, load_star, quality_checks, store_silver
+from roadstar.plans.stages import (
+    QualityGateError,
+    enforce_quality,
+    load_star,
+    quality_checks,
+    snapshot_run,
+    store_silver,
+)
 from roadstar.session import run_folder
 from roadstar.sources.files import read_lines, split_header
 from roadstar.sources.messages import conform_records
 from roadstar.warehouse import Warehouse
 
 
-def bronze_records(wh: Warehouse) -> DataFrame:
-    """Bronze documents as records with the 29 columns bound by normalized key."""
-    bronze = wh.read("bronze").select(*POSITION, F.from_json("raw_data", "map<string,string>").alias("fields"))
+def bronze_records(wh: Warehouse, above: int = 0) -> DataFrame:
+    """Bronze documents with an id beyond ``above``, with the 29 columns bound by normalized key."""
+    bronze = wh.read("bronze").where(F.col("id") > above).select(*POSITION, F.from_json("raw_data", "map<string,string>").alias("fields"))
     return conform_records(bronze, POSITION)
 
 
+def transform_new(wh: Warehouse, run_id: str) -> int:
+    """Clean the documents landed since the last transform, and snapshot the rows it stored."""
+    done, newest = wh.max_value("transform_state", "max_bronze_id"), wh.max_value("bronze", "id")
+    if newest <= done:
+        return 0
+    above = wh.max_value("silver", "id")
+    stored = store_silver(wh, bronze_records(wh, above=done)).stored
+    snapshot_run(wh, run_id, above)
+    wh.append("transform_state", wh.spark.createDataFrame([(run_id, newest)], wh.schema("transform_state")))
+    return stored
+
+
 def run_daily(
     wh: Warehouse,
     lines: DataFrame,
@@ -57,7 +76,7 @@ def run_daily(
         return ok
 
     stage("ingestion", lambda: (land_lines(wh, lines, files, years, max_records), True))
-    stage("transform", lambda: (store_silver(wh, bronze_records(wh)).stored, True))
+    stage("transform", lambda: (transform_new(wh, run_id), True))
     stage("load", lambda: (load_star(wh, run_id).facts, True))
 
     results = []

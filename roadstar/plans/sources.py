@@ -110,6 +110,7 @@ def land_lines(
     landed (null or 0: all). Returns the number of rows landed.
     """
     years = years or all_years(files)
+    lines = lines.where(F.col("source_file").isin([yf.file_name(y) for y in years]))
     rows = resolve_and_record(wh, lines, files, years)
     readable = [r["source_file"] for r in rows if r["status"] == "read"]
     files = files.where(F.col("source_file").isin(readable))

@@ -26,9 +26,22 @@ def file_name(year: int) -> str:
     return f"acidentes_{year}.csv"
 
 
+def distinct_names(names: F.Column) -> F.Column:
+    """Names in which the second and later of equal ones get ``.1``, ``.2``, and so on.
+
+    A numbered name that the header already has is passed over.
+    """
+    def add(done: F.Column, name: F.Column) -> F.Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.concat(name, F.lit("."), i.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.array_contains(done, n) & ~F.array_contains(names, n))
+        return F.array_append(done, F.when(F.array_contains(done, name), F.element_at(free, 1)).otherwise(name))
+
+    return F.aggregate(names, F.array().cast("array<string>"), add)
+
+
 def headers(source_files: DataFrame) -> DataFrame:
-    """One row per file with a header: names as written and normalized."""
-    names = F.split(F.col("header"), ";")
+    """One row per file with a header: names as written, repeats numbered, and normalized."""
+    names = distinct_names(F.split(F.col("header"), ";"))
     return source_files.where(F.col("header").isNotNull()).select(
         "source_file",
         F.col("ano").cast("int").alias("ano"),
@@ -40,8 +53,8 @@ def headers(source_files: DataFrame) -> DataFrame:
 
 def header_positions(source_files: DataFrame) -> DataFrame:
     """One row per header position: raw name and normalized column name."""
-    h = headers(source_files)
-    return h.select("source_file", F.posexplode("names").alias("pos", "raw_name")).select(
+    named = source_files.where(F.col("header").isNotNull())
+    return named.select("source_file", F.posexplode(F.split("header", ";")).alias("pos", "raw_name")).select(
         "source_file",
         (F.col("pos") + 1).cast("int").alias("position"),
         "raw_name",

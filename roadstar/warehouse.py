@@ -43,6 +43,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("accidents", T.LongType()),
         T.StructField("deaths", T.LongType()),
     ]),
+    "transform_state": T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("max_bronze_id", T.LongType()),
+    ]),
     "load_state": T.StructType([
         T.StructField("run_id", T.StringType()),
         T.StructField("max_silver_id", T.LongType()),
