@@ -9,7 +9,10 @@ ends inside its level. Two bags agree in a place of the signature with a
 chance equal to their weighted Jaccard similarity.
 
 Documents that agree in a band of the signature are candidates, and candidates
-are verified by the exact overlap of their bags.
+are verified by the exact overlap of their bags. Pairs that are surely too far
+apart are told before that by parity sketches: one bit for each cell of a hash,
+set where an odd number of shingles falls. Two sketches differ in no more bits
+than their bags differ in shingles, so no similar pair is ever left out.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ BANDS, BAND_ROWS = 24, 4
 PLACES = BANDS * BAND_ROWS
 ROUNDS = 3
 """Comparisons with a new centre; the third in buckets of two bands together."""
+BLOCK_BYTES = 4 << 20
+"""Larger buckets are compared block by block; a document counts as its sketch and 1 KB."""
 _TEXT_BITS = 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,7 +119,97 @@ def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, shingle, count = bags(Words(data, offsets))
             runs = np.repeat(shingle >> np.uint64(_TEXT_BITS), count).astype("<u8")
             borders = np.concatenate([[0], np.cumsum(np.bincount(text, count, minlength=end - row).astype(np.int64))]).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array([runs[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary())], ["doc_id", "bag"])
+            parts = [runs[a:b] for a, b in zip(borders, borders[1:])]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(row, end - row),
+                pa.array([x.tobytes() for x in parts], pa.binary()),
+                pa.array([len(x) for x in parts], pa.int64()),
+                pa.array([parity_sketch(x) for x in parts], pa.binary())], ["doc_id", "bag", "size", "sketch"])
+
+
+def parity_sketch(x: np.ndarray) -> bytes:
+    """Parity of the number of shingles in each cell, with 4 to 8 cells a shingle.
+
+    The number of cells is a power of two, and a sketch folds to half its
+    length by an exclusive or of its halves.
+    """
+    cells = 4 << max(4, (len(x) - 1).bit_length())
+    odd = np.bincount((_numbered(x) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def close_pairs(size: np.ndarray, group: np.ndarray, part: np.ndarray, sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of different groups that may be similar enough, and the bits in which they differ.
+
+    Bags of x and y shingles with similarity s differ in (x + y)(1 - s)/(1 + s)
+    of them. Where there are two parts, only pairs across them are compared.
+    """
+    order = np.argsort(size, kind="stable")
+    size, group, part = size[order], group[order], part[order]
+    length = np.array([len(sketches[i]) for i in order])
+    last = np.searchsorted(size, size / SIMILARITY + 1e-6, "right")
+    across = part.min() != part.max()
+    left, right, bits = [], [], []
+    for width in np.unique(length):
+        begin, end = np.searchsorted(length, [width, width + 1])
+        stop = last[end - 1]
+        folded = np.empty((stop - begin, width // 8), np.uint64)
+        for k in range(begin, stop):
+            row = np.frombuffer(sketches[order[k]], np.uint64)
+            while len(row) > width // 8:
+                row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+            folded[k - begin] = row
+        for i in range(begin, end):
+            other = group[i + 1 : last[i]] != group[i]
+            if across:
+                other &= part[i + 1 : last[i]] != part[i]
+            j = np.flatnonzero(other) + i + 1
+            if len(j):
+                apart = np.bitwise_count(folded[j - begin] ^ folded[i - begin]).sum(axis=1, dtype=np.int64)
+                near = apart <= (size[j] + size[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+                left.append(np.full(near.sum(), order[i]))
+                right.append(order[j[near]])
+                bits.append(apart[near])
+    none = [np.zeros(0, np.int64)]
+    return np.concatenate(left or none), np.concatenate(right or none), np.concatenate(bits or none)
+
+
+def _undecided(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` of different classes in one bucket that may be similar, and how far `apart` they look.
+
+    Buckets are cut into blocks of bounded size, and every two blocks of a
+    bucket are compared in a step of their own.
+    """
+    members = members.join(sketches, "node")
+    blocks = members.groupBy("band").agg(F.ceil(F.sum(F.length("sketch") + 1024) / BLOCK_BYTES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
+    # In a bucket of two, one was the other's centre.
+    members = members.join(blocks.where("n > 2").drop("n"), "band").withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    step = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
+    members = members.select(step.alias("step"), "node", F.xxhash64("class").alias("class"), "part", "size", "sketch")
+    kind = members.schema["node"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        columns = [table[c].to_numpy() for c in ("size", "class", "part")]
+        a, b, apart = close_pairs(*columns, table["sketch"].to_pylist())
+        node = table["node"].combine_chunks()
+        return pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b)), pa.array(apart)], ["a", "b", "apart"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # the step that the next batch may continue
+        for batch in batches:
+            steps = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(steps[1:] != steps[:-1]) + 1).tolist(), len(steps)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if held and held[-1].column(0)[0].as_py() != steps[begin]:
+                    yield compare(pa.Table.from_batches(held))
+                    held = []
+                held.append(batch.slice(begin, end - begin))
+        if held:
+            yield compare(pa.Table.from_batches(held))
+
+    found = members.repartition("step").sortWithinPartitions("step").mapInArrow(run, f"a {kind}, b {kind}, apart bigint")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart").distinct()
 
 
 def bag_similarity(a: bytes, b: bytes) -> float:
@@ -162,8 +257,9 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     centre only, so a group of copies of any size costs one comparison each.
     Buckets that then hold several classes choose new centres and compare them
     with members of other classes, later within buckets that also share a
-    second band. The work stays in proportion to the documents; a pair could
-    be missed only if neither is a centre in any bucket that they share.
+    second band. At last all pairs of different classes that still share a
+    bucket are decided: sketches rule out those too far apart, and the others
+    are verified, first each document's closest, then what this left apart.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -181,15 +277,32 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     banded = banded.select("node", "band").join(central, "node")
 
     wanted = banded.select(F.col("node").alias("doc_id")).distinct()
-    bag_table = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows, f"doc_id {kind}, bag binary").dropDuplicates(["doc_id"]), "bags")
+    bag_table = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows, f"doc_id {kind}, bag binary, size bigint, sketch binary").dropDuplicates(["doc_id"]), "bags")
 
     checked = links = classes = None
+
+    def decide(pairs: DataFrame) -> None:
+        """Verify the pairs that are new, and join the classes of similar ones."""
+        nonlocal checked, links, classes
+        if checked is not None:
+            pairs = pairs.join(checked, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "candidates")
+        checked = pairs if checked is None else checked.unionByName(pairs)
+        found = stored(_verify(pairs, bag_table), "similar")
+        links = found if links is None else links.unionByName(found)
+        classes = stored(connected_components(links), "classes")
+
+    def classed(rows: DataFrame, node: str, name: str) -> DataFrame:
+        known = classes.select(F.col("node").alias(node), F.col("component").alias(name))
+        return rows.join(known, node, "left").withColumn(name, F.coalesce(name, node))
+
+    def mixed_buckets() -> DataFrame:
+        members = classed(banded, "node", "class")
+        mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band")
+        return stored(members.join(mixed, "band"), "mixed-bands")
+
     for turn in range(ROUNDS):
-        members = banded.withColumn("class", F.col("node"))
-        if turn:
-            members = banded.join(classes.withColumnRenamed("component", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
-            mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band")
-            members = stored(members.join(mixed, "band"), "mixed-bands")
+        members = mixed_buckets() if turn else banded.withColumn("class", F.col("node"))
         if turn > 1:
             still = members.select("node", "class", "rank").distinct().join(nodes, "node")
             two = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
@@ -198,14 +311,13 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         order = F.struct("rank", "node") if turn % 2 == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
         centre = members.groupBy("band").agg(F.min_by(F.struct("node", "class"), order).alias("centre"))
         pairs = members.join(centre, "band").where("class <> centre.class")
-        pairs = pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        found = stored(_verify(pairs, bag_table), "similar")
-        links = found if links is None else links.unionByName(found)
-        classes = stored(connected_components(links), "classes")
+        decide(pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+
+    sketches = bag_table.select(F.col("doc_id").alias("node"), "size", "sketch")
+    open_ = stored(_undecided(mixed_buckets(), sketches).join(checked, ["a", "b"], "left_anti"), "undecided")
+    ends = open_.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("node"))
+    decide(ends.groupBy("node").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*").distinct())
+    decide(classed(classed(open_, "a", "class_a"), "b", "class_b").where("class_a <> class_b").select("a", "b"))
 
     known = first.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
     out = signed.select("doc_id", "content").join(known, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -64,6 +64,27 @@ def test_near_copies_match_all_pairs(documents, copied_texts):
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in found)
 
 
+def test_variants_without_their_original_match_all_pairs(documents):
+    """Made-up family of separately edited copies whose similarities lie around 0.8."""
+    draw = random.Random(1)
+    base, texts, runs = prose(draw, 600), [], []
+    for v in range(300):
+        words = [*base]
+        for place in draw.sample(range(len(words)), 8):
+            words[place] = f"v{v}x{place}"
+        texts.append(" ".join(words))
+        runs.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    links = [(i, j) for i in range(len(runs)) for j in range(i) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])]
+    found = near_copies.near_copy_classes(documents(texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == components(range(len(runs)), links)
+
+
+def test_large_buckets_are_compared_block_by_block(documents, copied_texts, monkeypatch):
+    usual = near_copies.near_copy_classes(documents(copied_texts)).orderBy("doc_id").collect()
+    monkeypatch.setattr(near_copies, "BLOCK_BYTES", 3000)
+    assert near_copies.near_copy_classes(documents(copied_texts)).orderBy("doc_id").collect() == usual
+
+
 def test_repeated_runs_match_brute_force(documents, copied_texts):
     texts = [WORD.findall(t or "") for t in copied_texts]
     runs = Counter(tuple(w[i : i + 35]) for w in texts for i in range(len(w) - 34))
