@@ -74,6 +74,23 @@ def decided_positions(wh: Warehouse, files: list[str] | None = None) -> DataFram
 
 
 ARRIVAL = ["published_at", "message_id", "record_no"]
+FULL_SECOND = 65_536
+"""A second with more queue records than this is numbered message by message."""
+
+
+def number_arrivals(rows: DataFrame, base: int) -> DataFrame:
+    """Add ``id`` above ``base`` in order of arrival; records without a time come first.
+
+    Each second of publication is a bucket of its own, and in a full second
+    each message is.
+    """
+    second = F.unix_seconds("published_at")
+    full = rows.groupBy(second.alias("_second")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > FULL_SECOND)
+    rows = rows.join(F.broadcast(full), second.eqNullSafe(F.col("_second")), "left")
+    message = F.when(F.col("_n").isNotNull(), F.struct("published_at", "message_id"))
+    # Inside a struct null equals null, so a bucket without a time finds its offset too.
+    bucket = F.struct(second.alias("second"), message.alias("message"))
+    return assign_dense_keys(rows, ARRIVAL, "id", base, bucket_by=bucket).drop("_second", "_n")
 
 
 def store_silver(wh: Warehouse, raw_rows: DataFrame, files: list[str] | None = None) -> TransformResult:
@@ -120,8 +137,8 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame, files: list[str] | None = N
     if counts.get(OK, 0):
         base = wh.max_value("silver", "id")
         good = staged.where(F.col("outcome") == OK).drop("outcome", "raw_record")
-        if queued:  # one bucket per second of publication
-            keyed = assign_dense_keys(good, ARRIVAL, "id", base, bucket_by=F.unix_seconds("published_at"))
+        if queued:
+            keyed = number_arrivals(good, base)
         else:
             keyed = assign_dense_keys(good, POSITION, "id", base)
         wh.append("silver", keyed.withColumn("processed_at", F.current_timestamp()), sort_by=["id"])

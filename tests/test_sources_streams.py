@@ -363,3 +363,19 @@ def test_layer_views_answer_sql(spark):
     assert "t_fato_acidente" in names and "t_mv_resumo_uf_ano" in names
     got = spark.sql("SELECT ano, uf, total_mortos FROM t_mv_resumo_uf_ano").collect()
     assert [tuple(r) for r in got] == [(2022, "PR", 1)]
+
+
+@pytest.mark.parametrize("full", [65_536, 2])
+def test_queue_records_without_a_time_are_numbered_first(spark, monkeypatch, full):
+    from roadstar.plans import stages
+
+    monkeypatch.setattr(stages, "FULL_SECOND", full)
+    arrivals = [(None, 7, 1), (None, 7, 2), (None, 8, 1), (T0, 3, 1), (T0, 3, 2), (T0, 5, 1),
+                (T0 + timedelta(milliseconds=5), 1, 1), (T0 + timedelta(seconds=1), 2, 1)]
+    rows = spark.createDataFrame(
+        [("acidentes_2022.csv", i, "2022-01-01", *a) for i, a in enumerate(arrivals, 1)][::-1],
+        "source_file string, source_row long, data_inversa string, published_at timestamp, message_id long, record_no int",
+    )
+    wh = Warehouse(spark, run_folder(spark, "timeless"))
+    assert stages.store_silver(wh, rows).stored == len(arrivals)
+    assert {r["id"]: r["source_row"] for r in wh.read("silver").collect()} == {i: i for i in range(1, len(arrivals) + 1)}
