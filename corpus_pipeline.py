@@ -22,10 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies; documents without an id all stay."""
-    kept = near_copies.near_copy_classes(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """One document of each class of near copies; documents without an id all stay.
+
+    Different texts under one id are different documents.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    keyed = docs.withColumn("key", key)
+    classes = near_copies.near_copy_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
+    kept = classes.where("kept and doc_id is not null").select(F.col("doc_id").alias("key")).distinct()
+    one = keyed.join(kept, "key", "left_semi").dropDuplicates(["key"])
+    return one.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

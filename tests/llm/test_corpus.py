@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadstar.llm import decision_list, near_copies, neighbour_votes, repeats, revisits, toxicity, vector_links
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +80,15 @@ def test_variants_without_their_original_match_all_pairs(documents):
     assert {r["doc_id"]: r["class_id"] for r in found} == components(range(len(runs)), links)
 
 
+def test_different_texts_under_one_id_all_stay(spark, documents):
+    """Made-up texts: two under one id, a copy of each, and two without an id."""
+    draw = random.Random(3)
+    x, y, z = (" ".join(prose(draw, 50)) for _ in range(3))
+    docs = documents([(9, x, "a"), (9, y, "a"), (9, y, "a"), (10, x + " more", "a"), (11, z, "a"), (None, z, "a"), (None, z, "a")])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(9, x), (9, y), (11, z), (None, z), (None, z)])
+
+
 def test_large_buckets_are_compared_block_by_block(documents, copied_texts, monkeypatch):
     usual = near_copies.near_copy_classes(documents(copied_texts)).orderBy("doc_id").collect()
     monkeypatch.setattr(near_copies, "BLOCK_BYTES", 3000)
