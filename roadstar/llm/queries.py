@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm import byte_pairs, decision_list, near_copies, neighbour_votes, repeats, source_mix, token_files, toxicity, vector_links
+from roadstar.llm import byte_pairs, decision_list, near_copies, neighbour_votes, repeats, shared_lines, source_mix, token_files, toxicity, vector_links
 from roadstar.llm.tables import held_out
 from roadstar.session import run_folder
 
@@ -89,3 +89,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of near-duplicate embeddings."""
     return vector_links.vector_links(table(spark, data_dir, "embeddings"))
+
+
+def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document shares with many others, and a digest of the lines that stay."""
+    return shared_lines.drop_shared_lines(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -141,3 +141,15 @@ class Words:
         text = np.repeat(np.arange(len(counts)), counts)
         before = np.cumsum(counts) - counts
         return np.arange(len(text)) - before[text] + self.first[:-1][text], text
+
+    def without(self, gone: np.ndarray) -> pa.Array:
+        """The texts without the words marked in `gone`; each goes with the white space behind it."""
+        after = np.append(self.starts[1:], len(self.data))
+        after = np.minimum(after, np.repeat(self.offsets[1:], self.counts))
+        cuts = np.flatnonzero(gone)
+        spans = np.zeros(len(self.data) + 1, np.int8)
+        spans[self.starts[cuts]] += 1
+        np.subtract.at(spans, after[cuts], 1)
+        keep = np.cumsum(spans, dtype=np.int8)[:-1] == 0
+        offsets = np.concatenate([[0], np.cumsum(keep)])[self.offsets].astype(np.int64)
+        return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(self.data[keep])]).cast(pa.string())
