@@ -1,17 +1,16 @@
 """Removing passages that occur more than once in a corpus.
 
 A passage counts as repeated when a run of 35 words occurs anywhere else. The
-runs are suffixes of the texts cut at that depth, and equal suffixes meet in a
-subtree: suffixes are divided by prefix into groups that fit in memory, sorted,
-and compared with their neighbours, so that every inner node at full depth, and
-with it every maximal repeat, shows up as two equal neighbours. The prefix has 8
-words; where it leads to a very large group it is the whole run, and the group
-is only counted, since all its members are then equal.
+runs are suffixes of the texts cut at that depth. All suffixes are sorted and
+divided by ranges, each as long a prefix as its share of the data needs, so that
+equal ones are neighbours however many there are. One pass over each range finds
+them; only its first and last suffix may have their equal in the next range, and
+these are compared in a table with two rows a range.
 
 Only suffixes that can have a partner are built. Each run of 35 words has a
 smallest 8-word hash, its anchor, which depends on nothing outside the run; a
 run whose anchor occurs once in the corpus is unique. Suffixes are carried as
-two hashes (the prefix, and the words below it), not as words.
+two hashes (the first 8 words, and the words below them), not as words.
 """
 
 from __future__ import annotations
@@ -28,8 +27,6 @@ from roadstar.llm.tables import stored
 from roadstar.llm.words import Words, mix, run_hashes, text_slices
 
 RUN_WORDS, PREFIX_WORDS = 35, 8
-LARGE_GROUP = 1_000
-"""Occurrences of an anchor beyond which its suffixes are counted, not sorted in one task."""
 _SPAN = RUN_WORDS - PREFIX_WORDS + 1
 
 
@@ -87,9 +84,7 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = Runs(Words(data, offsets))
             if not len(runs.first):
                 continue
-            shared = batch.column(2).slice(row, end - row)
-            often = batch.column(3).slice(row, end - row)
-            known, large = (np.sort(c.flatten().to_numpy().view(np.uint64)) for c in (shared, often))
+            known = np.sort(batch.column(2).slice(row, end - row).flatten().to_numpy().view(np.uint64))
             wanted = _inside(runs.anchor, known)
             first, text = runs.first[wanted], runs.text[wanted]
             below = run_hashes(runs.hashes, first + PREFIX_WORDS, first + RUN_WORDS)
@@ -98,8 +93,8 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = (first - _first_word(runs, text)).astype(np.int32)[once]
             yield pa.RecordBatch.from_arrays([
                 pa.array(batch.column(0).to_numpy()[row + text[once]]), pa.array(start), pa.array(runs.prefix[first[once]].view(np.int64)),
-                pa.array(below[once].view(np.int64)), pa.array(times > 1), pa.array(_inside(runs.anchor[wanted][once], large))],
-                ["text_id", "start", "prefix", "below", "twice", "large"])
+                pa.array(below[once].view(np.int64)), pa.array(times > 1)],
+                ["text_id", "start", "prefix", "below", "twice"])
 
 
 def _in_text(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -119,22 +114,34 @@ def _inside(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of suffixes in order, those equal to the one before or after, or to another in their text."""
-    held = None  # the last suffix so far, and whether it equals the one before it
+    """Of suffixes in order, those equal to the one before or after, or to another in their text.
+
+    The first and the last suffix come along as `open`, since their equal may lie outside.
+    """
+    held, opened = None, False  # the last suffix so far, and whether it equals the one before it
+
+    def made(columns: list, open_: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns[:4]), pa.array(np.full(len(columns[0]), open_))], ["text_id", "start", "prefix", "below", "open"])
+
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if held is not None:
-            columns = [np.concatenate([[h], c]).astype(c.dtype) for h, c in zip(held[0], columns)]
+        if held is None:
+            yield made([c[:1] for c in columns], True)
+        else:
+            columns = [np.concatenate([h, c]) for h, c in zip(held[0], columns)]
         _, _, prefix, below, twice = columns
         same = (prefix[1:] == prefix[:-1]) & (below[1:] == below[:-1])
         repeated = np.append(same, False) | np.insert(same, 0, held is not None and held[1]) | twice
-        held = [c[-1] for c in columns], bool(repeated[-1])
-        found = np.flatnonzero(repeated[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0][found]), pa.array(columns[1][found])], ["text_id", "start"])
-    if held is not None and held[1]:
-        yield pa.RecordBatch.from_arrays([pa.array([held[0][0]]), pa.array([held[0][1]], pa.int32())], ["text_id", "start"])
+        opened = held is not None or len(prefix) > 1
+        held = [c[-1:] for c in columns], bool(repeated[-1])
+        yield made([c[:-1][repeated[:-1]] for c in columns], False)
+    if held is not None:
+        if held[1]:
+            yield made(held[0], False)
+        if opened:
+            yield made(held[0], True)
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
@@ -151,20 +158,14 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     single = long_.dropDuplicates(["text_id"]).select("text_id", F.explode("anchors").alias("anchor"))
     single = stored(single, "anchors-of-texts")
     shared = single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    marks = single.distinct().join(shared, "anchor").groupBy("text_id").agg(
-        F.collect_list("anchor").alias("shared"), F.collect_list(F.when(F.col("n") > LARGE_GROUP, F.col("anchor"))).alias("often"))
-    kind = "text_id bigint, start int, prefix bigint, below bigint, twice boolean"
-    suffixes = texts.join(marks, "text_id").select("text_id", "text", "shared", "often").mapInArrow(_suffix_rows, f"{kind}, large boolean")
-    suffixes = stored(suffixes, "suffixes")
-
-    small = suffixes.where("not large").drop("large")
-    small = small.repartition("prefix").sortWithinPartitions("prefix", "below").mapInArrow(_equal_neighbours, "text_id bigint, start int")
-    large = suffixes.where("large")
-    equal = large.groupBy("prefix", "below").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("prefix", "below")
-    # Runs that their own text repeats are settled; only the others ask for their group's size.
-    settled = large.where("twice").select("text_id", "start")
-    asking = large.where("not twice").join(equal, ["prefix", "below"]).select("text_id", "start")
-    found = small.unionByName(settled).unionByName(asking)
+    marks = single.distinct().join(shared, "anchor").groupBy("text_id").agg(F.collect_list("anchor").alias("shared"))
+    suffixes = texts.join(marks, "text_id").select("text_id", "text", "shared").mapInArrow(
+        _suffix_rows, "text_id bigint, start int, prefix bigint, below bigint, twice boolean")
+    order = ["prefix", "below", "text_id", "start"]
+    ordered = stored(suffixes, "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
+    equal = stored(ordered.mapInArrow(_equal_neighbours, "text_id bigint, start int, prefix bigint, below bigint, open boolean"), "equal-suffixes")
+    borders = equal.where("open").groupBy("prefix", "below").agg(F.collect_list(F.struct("text_id", "start")).alias("equal")).where(F.size("equal") > 1)
+    found = equal.where("not open").select("text_id", "start").unionByName(borders.select(F.explode("equal")).select("col.*"))
     starts = found.groupBy("text_id").agg(F.collect_list("start").alias("starts"))
     return several.join(starts, "text_id", "full")
 
@@ -197,18 +198,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(edge, words.first[whole + 1], -1)
             gone = np.cumsum(edge[:-1]) > 0
             removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
-            # A removed word goes with the white space behind it.
-            after = np.append(words.starts[1:], len(data))
-            owner = np.repeat(np.arange(end - row), words.counts)
-            after = np.minimum(after, offsets[1:][owner])
-            cuts = np.flatnonzero(gone)
-            spans = np.zeros(len(data) + 1, np.int64)
-            spans[words.starts[cuts]] += 1
-            np.subtract.at(spans, after[cuts], 1)
-            keep = np.cumsum(spans)[:-1] == 0
-            kept_upto = np.concatenate([[0], np.cumsum(keep)])[offsets]
-            text = pa.Array.from_buffers(pa.large_string(), end - row, [None, pa.py_buffer(kept_upto.astype(np.int64)), pa.py_buffer(data[keep])])
-            columns = [text.cast(pa.string()) if n == "text" else part.column(i) for i, n in enumerate(part.schema.names) if n not in ("starts", "copies")]
+            text = words.without(gone)
+            columns = [text if n == "text" else part.column(i) for i, n in enumerate(part.schema.names) if n not in ("starts", "copies")]
             names = [n for n in part.schema.names if n not in ("starts", "copies")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(words.counts.astype(np.int64)), pa.array(np.diff(removed).astype(np.int64))], [*names, "n_words", "n_removed"])
 

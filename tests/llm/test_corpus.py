@@ -106,10 +106,16 @@ def test_repeated_runs_match_brute_force(documents, copied_texts):
         assert row["row"]["source"] == "a"
 
 
-def test_large_groups_of_runs_are_counted(documents, copied_texts, monkeypatch):
+def test_runs_are_found_across_the_borders_of_ranges(spark, documents, copied_texts):
     usual = repeats.remove_repeats(documents(copied_texts)).orderBy("doc_id").collect()
-    monkeypatch.setattr(repeats, "LARGE_GROUP", 3)
-    assert repeats.remove_repeats(documents(copied_texts)).orderBy("doc_id").collect() == usual
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 300)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert repeats.remove_repeats(documents(copied_texts)).orderBy("doc_id").collect() == usual
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_vector_links_match_all_pairs(spark):
