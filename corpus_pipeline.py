@@ -26,12 +26,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Different texts under one id are different documents.
     """
-    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
-    keyed = docs.withColumn("key", key)
-    classes = near_copies.near_copy_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
-    kept = classes.where("kept and doc_id is not null").select(F.col("doc_id").alias("key")).distinct()
-    one = keyed.join(kept, "key", "left_semi").dropDuplicates(["key"])
-    return one.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    # Numbers of their own tell repeated ids apart, and whole rows as one column cannot clash with them.
+    rows = stored(docs.where("doc_id is not null").select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    classes = near_copies.near_copy_classes(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    kept = classes.where("kept").select(F.col("doc_id").alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
