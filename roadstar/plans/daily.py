@@ -28,6 +28,7 @@ from roadstar.plans.stages import (
 from roadstar.session import run_folder
 from roadstar.sources.files import read_lines, split_header
 from roadstar.sources.messages import conform_records
+from roadstar.sources.records import join_quoted_lines
 from roadstar.warehouse import Warehouse
 
 
@@ -94,9 +95,18 @@ def run_daily(
 def run_daily_from_files(
     wh: Warehouse, paths: list[str] | str, years: list[int] | None = None, **options
 ) -> str:
-    """The daily load straight from yearly CSV files in storage."""
-    lines, files = split_header(read_lines(wh.spark, paths), years)
-    return run_daily(wh, lines, files, years=years, **options)
+    """The daily load straight from yearly CSV files in storage.
+
+    Quoted fields may hold line breaks; a record's position is the number of
+    its first line. The files are read and numbered once.
+    """
+    scratch = wh.scratch("lines")
+    join_quoted_lines(read_lines(wh.spark, paths)).write.parquet(scratch)
+    lines, files = split_header(wh.spark.read.parquet(scratch), years)
+    try:
+        return run_daily(wh, lines, files, years=years, **options)
+    finally:
+        wh.remove_scratch(scratch)
 
 
 def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from roadstar.plans.stages import reject_rows
 from roadstar.session import run_folder
 from roadstar.sources import messages as msg
 from roadstar.sources import yearly_files as yf
+from roadstar.sources.files import export_records, split_export_header
 from roadstar.warehouse import Warehouse
 
 
@@ -113,20 +114,55 @@ def land_lines(
     lines = lines.where(F.col("source_file").isin([yf.file_name(y) for y in years]))
     rows = resolve_and_record(wh, lines, files, years)
     readable = [r["source_file"] for r in rows if r["status"] == "read"]
-    files = files.where(F.col("source_file").isin(readable))
+    return land_documents(wh, lines, files.where(F.col("source_file").isin(readable)), readable, max_records)
 
-    bad = yf.skip_bad_lines(lines, files)
-    done_bad = wh.read("rejects").where(F.col("error_type") == "bad_line").select(*POSITION)
-    wh.append("rejects", reject_rows(bad.join(done_bad, POSITION, "left_anti"), "ingestion", "bad_line", F.col("line")))
 
-    docs = yf.bronze_documents(lines, files)
+def land_documents(wh: Warehouse, lines: DataFrame, files: DataFrame, names: list[str], max_records: int | None = None) -> int:
+    """Append the readable lines of some files to bronze and set the over-long ones aside.
+
+    Each line is split once, into a scratch copy that the documents, their ids
+    and the rejects are then taken from. ``names`` lists the files.
+    """
+    landed = wh.read_files("bronze", names).select(*POSITION)
+    bad = wh.read_files("rejects", names).where(F.col("error_type") == "bad_line").select(*POSITION)
+    scratch = wh.scratch("documents")
+    yf.parse_documents(lines, files).write.parquet(scratch)
+    parsed = wh.spark.read.parquet(scratch)
+    overlong = parsed.where("bad_line is not null").join(bad, POSITION, "left_anti")
+    wh.append("rejects", reject_rows(overlong, "ingestion", "bad_line", F.col("bad_line")))
+
+    docs = parsed.where("raw_data is not null").drop("bad_line")
     if max_records:
         ranked = assign_dense_keys(docs, POSITION, "_rank", partition_cols=["source_file"])
         docs = ranked.where(F.col("_rank") <= max_records).drop("_rank")
-    fresh = docs.join(wh.read_files("bronze", readable).select(*POSITION), POSITION, "left_anti")
-    base = wh.max_value("bronze", "id")
-    landed = assign_dense_keys(fresh, POSITION, "id", base).withColumn("ingested_at", F.current_timestamp())
-    return wh.append("bronze", landed, sort_by=["id"])
+    fresh = docs.join(landed, POSITION, "left_anti")
+    numbered = assign_dense_keys(fresh, POSITION, "id", wh.max_value("bronze", "id"))
+    n = wh.append("bronze", numbered.withColumn("ingested_at", F.current_timestamp()), sort_by=["id"])
+    wh.remove_scratch(scratch)
+    return n
+
+
+def land_exports(wh: Warehouse, exports: DataFrame) -> int:
+    """Ingestion stage for whole exported files, whose quoted fields may hold line breaks.
+
+    Positions are record numbers after the header. Returns the number of
+    records landed; files without a header give none.
+    """
+    scratch = wh.scratch("records")
+    export_records(exports).write.parquet(scratch)
+    data, files = split_export_header(wh.spark.read.parquet(scratch), exports)
+    n = land_documents(wh, data, files, [r[0] for r in exports.select("source_file").collect()])  # one row per file
+    wh.remove_scratch(scratch)
+    return n
+
+
+def ingest_file_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after landing every exported file once."""
+    wh = Warehouse(spark, run_folder(spark, "ingest_file_exports"))
+    start = time.time()
+    n = land_exports(wh, read_input(spark, data_dir, "file_exports"))
+    wh.log_stage(uuid.uuid4().hex, "ingestion", n, time.time() - start, True)
+    return wh.read("bronze")
 
 
 def ingest_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,14 +242,14 @@ def unpack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages delivered more than once, with their times and body agreement."""
-    m = read_input(spark, data_dir, "queue_messages")
+    m = read_input(spark, data_dir, "queue_messages").select("message_id", "published_at", F.sha2("body", 256).alias("digest"))
     return (
         m.groupBy("message_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("published_at").alias("first_published_at"),
             F.max("published_at").alias("last_published_at"),
-            (F.min("body") == F.max("body")).alias("same_body"),
+            (F.min("digest") == F.max("digest")).alias("same_body"),
         )
         .where(F.col("deliveries") > 1)
     )

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.functions import decode_latin1, normalize_name, split_line
+from roadstar.functions import normalize_name, split_line
 from roadstar.model import EXPECTED_COLUMNS, NULL_TOKENS
-from roadstar.operators.keys import assign_dense_keys
+from roadstar.sources.records import line_text
 
 LINE_COLUMNS = ["source_file", "source_row", "n_fields", "n_header", "line", "names", "values", "ano"]
 
@@ -40,8 +40,11 @@ def distinct_names(names: F.Column) -> F.Column:
 
 
 def headers(source_files: DataFrame) -> DataFrame:
-    """One row per file with a header: names as written, repeats numbered, and normalized."""
-    names = distinct_names(F.split(F.col("header"), ";"))
+    """One row per file with a header: names as written, repeats numbered, and normalized.
+
+    A catalogue that already holds the ``names`` of its files keeps them.
+    """
+    names = F.col("names") if "names" in source_files.columns else distinct_names(F.split(F.col("header"), ";"))
     return source_files.where(F.col("header").isNotNull()).select(
         "source_file",
         F.col("ano").cast("int").alias("ano"),
@@ -68,7 +71,7 @@ def split_lines(csv_lines: DataFrame, source_files: DataFrame) -> DataFrame:
     Adds ``n_fields`` (fields on the line), ``n_header``, the header
     ``names`` and ``columns`` (normalized), and the file's year ``ano``.
     """
-    text = decode_latin1("line")
+    text = line_text(csv_lines)
     lines = csv_lines.select(
         "source_file",
         F.col("line_no").cast("long").alias("source_row"),
@@ -145,7 +148,7 @@ def resolve_years(spark: SparkSession, source_files: DataFrame, csv_lines: DataF
     """
     requested = spark.createDataFrame([(int(y), file_name(int(y))) for y in years], "ano int, source_file string")
     counts = (
-        csv_lines.where(F.trim(decode_latin1("line")) != "")
+        csv_lines.where(F.trim(line_text(csv_lines)) != "")
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("data_lines"))
     )
@@ -164,23 +167,20 @@ def resolve_years(spark: SparkSession, source_files: DataFrame, csv_lines: DataF
     )
 
 
-def bronze_documents(csv_lines: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Readable lines as raw JSON documents, keyed by header name as written.
+def parse_documents(csv_lines: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Every line split once: ``raw_data`` for readable ones, ``bad_line`` for those with too many fields.
 
-    Fields beyond a short line, empty fields and missing-value tokens are
-    JSON null; numbers stay text. Each document also carries the file's year
-    as ``_source_year`` and its base name as ``_source_file``.
+    ``raw_data`` is a JSON document keyed by header name as written. Fields
+    beyond a short line, empty fields and missing-value tokens are JSON null;
+    numbers stay text. Each document also carries the file's year as
+    ``_source_year`` and its base name as ``_source_file``.
     """
-    split = split_lines(csv_lines, source_files).where(F.col("n_fields") <= F.col("n_header"))
     values = F.transform(_padded_values(), lambda v: F.when(~v.isin(NULL_TOKENS), v))
     lineage = F.create_map(
         F.lit("_source_year"), F.col("ano").cast("string"),
         F.lit("_source_file"), F.regexp_extract(F.col("source_file"), r"([^/\\]+)$", 1),
     )
-    doc = F.map_concat(F.map_from_arrays(F.col("names"), values), lineage)
-    return split.select("source_file", "source_row", F.to_json(doc).alias("raw_data"))
-
-
-def number_documents(docs: DataFrame, base: int = 0) -> DataFrame:
-    """Give documents distinct positive ids, dense in (file, row) order."""
-    return assign_dense_keys(docs, ["source_file", "source_row"], "id", base)
+    doc = F.to_json(F.map_concat(F.map_from_arrays(F.col("names"), values), lineage))
+    readable = F.col("n_fields") <= F.col("n_header")
+    return split_lines(csv_lines, source_files).select(
+        "source_file", "source_row", F.when(readable, doc).alias("raw_data"), F.when(~readable, F.col("line")).alias("bad_line"))
