@@ -1,33 +1,30 @@
 """Key lookups, fact rows, summaries and accident details over the star.
 
-Dimensions are broadcast only after a row count of the stored table shows
-they fit (``broadcast_if_small``); otherwise the join shuffles on the key and
-adaptive execution splits a skewed key such as the hot road stretch.
-Summaries pre-aggregate the fact on its foreign keys before joining the
-dimensions, so the shuffle carries one row per key combination rather than
-one per accident.
+Dimensions are broadcast only if the files of the stored table are small
+(``broadcast_if_small``); otherwise the join shuffles on the key and adaptive
+execution splits a skewed key such as the hot road stretch. Summaries are sums,
+so those of new facts are merged into the stored ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstar.functions import round_half_up_ratio
 from roadstar.model import CONDITION_COLUMNS, DETAIL_COLUMNS, FACT_MEASURES, LOCATION_KEY, UNKNOWN
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 500_000
+# Largest stored table, in bytes, that is shipped whole to every task.
+BROADCAST_MAX_BYTES = 16 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count proves it is small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast only if its files are small enough.
 
-    ``rows`` is a known count (for a dimension, its largest dense key);
-    otherwise the rows are counted.
+    Rows may carry kilobytes of free text, so their number proves nothing.
     """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(str(size)) <= max_bytes else df
 
 
 def lookup_keys(silver: DataFrame, dim_time: DataFrame, dim_cause: DataFrame, dim_type: DataFrame) -> DataFrame:
@@ -79,66 +76,47 @@ def project_fact(keyed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def summary_state_year(
-    fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame, time_rows: int | None = None
-) -> DataFrame:
+STATE_TOTALS = ["total_acidentes", "total_mortos", "total_feridos_graves", "total_feridos_leves", "total_veiculos"]
+CAUSE_TOTALS = STATE_TOTALS[:2]
+
+
+def _totals(names: list[str]) -> list[Column]:
+    """Number of facts, then the sums of the measures that the other totals are named after."""
+    sums = [F.sum(n.removeprefix("total_")) for n in names[1:]]
+    return [F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in zip(names, [F.count(F.lit(1)), *sums])]
+
+
+def _with_mean(totals: DataFrame) -> DataFrame:
+    mean = round_half_up_ratio(F.col("total_mortos"), F.col("total_acidentes"))
+    return totals.withColumn("media_mortos_por_acidente", mean)
+
+
+def summary_state_year(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Accidents, deaths, injuries and vehicles by (ano, uf), with mean deaths.
 
-    The fact is first reduced to one row per (time, location) key pair.
+    The dimensions are joined first, so that each task sends one row per year
+    and state.
     """
-    partial = fact.groupBy("sk_tempo", "sk_localizacao").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(c) for c in ["mortos", "feridos_graves", "feridos_leves", "veiculos"]],
-    )
-    t = broadcast_if_small(dim_time.select("sk_tempo", "ano"), rows=time_rows)
-    loc = dim_location.select("sk_localizacao", "uf")
-    grouped = (
-        partial.join(t, "sk_tempo", "inner")
-        .join(loc, "sk_localizacao", "inner")
-        .groupBy("ano", "uf")
-        .agg(
-            F.sum("n").alias("total_acidentes"),
-            F.sum("mortos").alias("total_mortos"),
-            F.sum("feridos_graves").alias("total_feridos_graves"),
-            F.sum("feridos_leves").alias("total_feridos_leves"),
-            F.sum("veiculos").alias("total_veiculos"),
-        )
-    )
-    return grouped.select(
-        F.col("ano").cast("int"),
-        "uf",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in [
-            "total_acidentes", "total_mortos", "total_feridos_graves", "total_feridos_leves", "total_veiculos"]],
-        round_half_up_ratio(F.coalesce(F.col("total_mortos"), F.lit(0)), F.col("total_acidentes")).alias(
-            "media_mortos_por_acidente"
-        ),
-    )
+    t = broadcast_if_small(dim_time.select("sk_tempo", F.col("ano").cast("int").alias("ano")))
+    place = broadcast_if_small(dim_location.select("sk_localizacao", "uf"))
+    joined = fact.join(t, "sk_tempo").join(place, "sk_localizacao")
+    return _with_mean(joined.groupBy("ano", "uf").agg(*_totals(STATE_TOTALS)))
 
 
-def summary_cause_year(
-    fact: DataFrame, dim_time: DataFrame, dim_cause: DataFrame, time_rows: int | None = None
-) -> DataFrame:
+def summary_cause_year(fact: DataFrame, dim_time: DataFrame, dim_cause: DataFrame) -> DataFrame:
     """Accidents and deaths by (ano, cause); facts with no cause are left out."""
-    partial = (
-        fact.where(F.col("sk_causa").isNotNull())
-        .groupBy("sk_tempo", "sk_causa")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("mortos").alias("mortos"))
-    )
-    t = broadcast_if_small(dim_time.select("sk_tempo", "ano"), rows=time_rows)
-    c = dim_cause.select("sk_causa", "causa_acidente", "categoria_causa")
-    grouped = (
-        partial.join(t, "sk_tempo", "inner")
-        .join(c, "sk_causa", "inner")
-        .groupBy("ano", "causa_acidente", "categoria_causa")
-        .agg(F.sum("n").alias("total_acidentes"), F.sum("mortos").alias("total_mortos"))
-    )
-    return grouped.select(
-        F.col("ano").cast("int"),
-        "causa_acidente",
-        "categoria_causa",
-        F.col("total_acidentes").cast("long"),
-        F.coalesce(F.col("total_mortos"), F.lit(0)).cast("long").alias("total_mortos"),
-    )
+    t = broadcast_if_small(dim_time.select("sk_tempo", F.col("ano").cast("int").alias("ano")))
+    partial = fact.where(F.col("sk_causa").isNotNull()).join(t, "sk_tempo").groupBy("ano", "sk_causa").agg(*_totals(CAUSE_TOTALS))
+    named = partial.join(dim_cause.select("sk_causa", "causa_acidente", "categoria_causa"), "sk_causa")
+    return named.select("ano", "causa_acidente", "categoria_causa", *CAUSE_TOTALS)
+
+
+def merge_summaries(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """One summary of the facts that two summaries of the same kind count."""
+    totals = [c for c in STATE_TOTALS if c in stored.columns]
+    keys = [c for c in stored.columns if c not in [*totals, "media_mortos_por_acidente"]]
+    merged = stored.unionByName(added).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals])
+    return _with_mean(merged) if "media_mortos_por_acidente" in stored.columns else merged
 
 
 def incident_details(
@@ -175,13 +153,14 @@ __all__ = [
     "lookup_condition",
     "lookup_keys",
     "lookup_location",
+    "merge_summaries",
     "project_fact",
     "summary_cause_year",
     "summary_state_year",
 ]
 
 
-def monthly_trend(fact: DataFrame, dim_time: DataFrame, time_rows: int | None = None) -> DataFrame:
+def monthly_trend(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Accidents, deaths, injured and vehicles per calendar month.
 
     The fact is reduced to one row per date key before the time dimension is
@@ -193,7 +172,7 @@ def monthly_trend(fact: DataFrame, dim_time: DataFrame, time_rows: int | None =
         F.sum(F.col("feridos_graves") + F.col("feridos_leves")).alias("feridos"),
         F.sum("veiculos").alias("veiculos"),
     )
-    t = broadcast_if_small(dim_time.select("sk_tempo", "ano", "mes", "nome_mes"), rows=time_rows)
+    t = broadcast_if_small(dim_time.select("sk_tempo", "ano", "mes", "nome_mes"))
     grouped = partial.join(t, "sk_tempo", "inner").groupBy("ano", "mes", "nome_mes").agg(
         F.sum("n").alias("accidents"),
         F.sum("mortos").alias("deaths"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.operators import analytics
+from roadstar.operators import analytics, risk
 from roadstar.operators.cleaning import POSITION, distinct_positions
 from roadstar.plans.inputs import read_input
 from roadstar.plans.silver import silver_warehouse
@@ -84,3 +84,22 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ["positions", "no_date", "overflow", "silver_rows", "no_location", "fact_rows"]],
     )
+
+
+def stretch_hours_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and deaths by 10-km stretch and hour of day."""
+    return analytics.stretch_hours_heatmap(silver_warehouse(spark, data_dir, "stretch_hours").read("silver"))
+
+
+def stretch_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 10-km stretch year by year, with its predominant cause."""
+    return analytics.stretch_year_trend(silver_warehouse(spark, data_dir, "stretch_years").read("silver"))
+
+
+def fatal_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each accident from 2023 on was to be fatal, learned from the earlier ones."""
+    wh = silver_warehouse(spark, data_dir, "fatal_accident_risk")
+    silver = wh.read("silver")
+    past, later = (silver.where(c) for c in (F.col("data_inversa") < "2023-01-01", F.col("data_inversa") >= "2023-01-01"))
+    scored = risk.score_risk(later, risk.fit_risk(past, wh.path("models/fatal_risk")))
+    return scored.select(*POSITION, (F.col("mortos") > 0).alias("fatal"), "probability")

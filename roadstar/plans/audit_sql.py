@@ -84,6 +84,38 @@ FROM (SELECT uf, br, (floor(km / 10) * 10)::INT AS segment_km, count(*)::BIGINT
 ORDER BY position LIMIT 50
 """
 
+_STRETCHES = f"""
+SELECT *, (floor(km / 10) * 10)::INT AS segment_km FROM ({SILVER_SQL}) s
+WHERE uf IS NOT NULL AND br IS NOT NULL AND km IS NOT NULL
+"""
+
+# Accidents and deaths by stretch and hour, with each stretch's place among the deadliest.
+STRETCH_HOURS_SQL = f"""
+WITH stretches AS ({_STRETCHES}), places AS (
+    SELECT uf, br, segment_km, row_number() OVER (ORDER BY sum(mortos) DESC, count(*) DESC, uf, br, segment_km)::INT AS stretch_position
+    FROM stretches GROUP BY ALL)
+SELECT stretch_position, uf, br, segment_km, substr(horario, 1, 2)::INT AS hour, count(*)::BIGINT AS accidents, sum(mortos)::BIGINT AS deaths
+FROM stretches JOIN places USING (uf, br, segment_km) WHERE horario IS NOT NULL GROUP BY ALL
+"""
+
+# Every stretch year by year; years without accidents are filled with 0 to compare with.
+STRETCH_YEARS_SQL = f"""
+WITH stretches AS (SELECT *, year(data_inversa)::INT AS ano FROM ({_STRETCHES})),
+years AS (SELECT uf, br, segment_km, ano, count(*)::BIGINT AS accidents, sum(mortos)::BIGINT AS deaths FROM stretches GROUP BY ALL),
+causes AS (
+    SELECT uf, br, segment_km, ano, causa_acidente, count(*)::BIGINT AS n,
+           row_number() OVER (PARTITION BY uf, br, segment_km, ano ORDER BY count(*) DESC, causa_acidente) AS place
+    FROM stretches WHERE causa_acidente IS NOT NULL GROUP BY uf, br, segment_km, ano, causa_acidente),
+first AS (SELECT min(year(data_inversa)) AS ano FROM ({SILVER_SQL}))
+SELECT y.uf, y.br, y.segment_km, y.ano, y.accidents, y.deaths,
+       CASE WHEN y.ano > first.ano THEN y.accidents - coalesce(b.accidents, 0) END AS accidents_change,
+       CASE WHEN y.ano > first.ano THEN y.deaths - coalesce(b.deaths, 0) END AS deaths_change,
+       c.causa_acidente AS top_cause, coalesce(c.n, 0) AS top_cause_accidents
+FROM years y CROSS JOIN first
+LEFT JOIN years b ON b.uf = y.uf AND b.br = y.br AND b.segment_km = y.segment_km AND b.ano = y.ano - 1
+LEFT JOIN causes c ON c.uf = y.uf AND c.br = y.br AND c.segment_km = y.segment_km AND c.ano = y.ano AND c.place = 1
+"""
+
 # Accidents and deaths by hour of day.
 RISKIEST_HOURS_SQL = f"""
 SELECT hour, accidents, deaths, {_round4("deaths", "accidents")} AS deaths_per_accident

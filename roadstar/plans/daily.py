@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstar.model import CONDITION_COLUMNS, FACT_MEASURES, LOCATION_KEY
 from roadstar.operators.cleaning import POSITION
+from roadstar.plans.incremental import fact_natural_values
 from roadstar.plans.inputs import read_input
 from roadstar.plans.sources import land_lines
 from roadstar.plans.stages import (
@@ -22,8 +24,7 @@ from roadstar.plans.stages import (
     enforce_quality,
     load_star,
     quality_checks,
-    snapshot_run,
-    store_silver,
+    transform_run,
 )
 from roadstar.session import run_folder
 from roadstar.sources.files import read_lines, split_header
@@ -43,9 +44,7 @@ def transform_new(wh: Warehouse, run_id: str) -> int:
     done, newest = wh.max_value("transform_state", "max_bronze_id"), wh.max_value("bronze", "id")
     if newest <= done:
         return 0
-    above = wh.max_value("silver", "id")
-    stored = store_silver(wh, bronze_records(wh, above=done)).stored
-    snapshot_run(wh, run_id, above)
+    stored = transform_run(wh, bronze_records(wh, above=done), run_id).stored
     wh.append("transform_state", wh.spark.createDataFrame([(run_id, newest)], wh.schema("transform_state")))
     return stored
 
@@ -121,4 +120,16 @@ def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("run_log").where(F.col("run_id") == run_id).select("stage", "rows", "ok", "duration_s", "finished_at")
 
 
-__all__ = ["QualityGateError", "bronze_records", "run_daily", "run_daily_from_files", "run_daily_load"]
+def load_star_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts by position, loaded from the lines of every yearly file by way of bronze and silver."""
+    wh = Warehouse(spark, run_folder(spark, "load_star_from_bronze"))
+    land_lines(wh, read_input(spark, data_dir, "csv_lines"), read_input(spark, data_dir, "source_files"))
+    transform_new(wh, "first")
+    load_star(wh, "first")
+    conditions = wh.read("dim_condicao")
+    facts = fact_natural_values(wh, keep=["sk_acidente", "sk_condicao", "horario"]).join(conditions, "sk_condicao", "left")
+    return facts.select(*POSITION, "sk_acidente", "data_completa", *LOCATION_KEY, "causa_acidente", "tipo_acidente",
+                        *CONDITION_COLUMNS, "horario", *FACT_MEASURES)
+
+
+__all__ = ["QualityGateError", "bronze_records", "load_star_from_bronze", "run_daily", "run_daily_from_files", "run_daily_load"]

@@ -8,11 +8,13 @@ below the load high-water mark are not loaded again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstar.model import EXPECTED_COLUMNS
 from roadstar.operators.cleaning import NO_DATE, OK, OVERFLOW, POSITION, clean_records
@@ -21,6 +23,7 @@ from roadstar.operators.keys import assign_dense_keys
 from roadstar.operators.star import (
     attach_keys,
     broadcast_if_small,
+    merge_summaries,
     project_fact,
     summary_cause_year,
     summary_state_year,
@@ -86,7 +89,7 @@ def number_arrivals(rows: DataFrame, base: int) -> DataFrame:
     """
     second = F.unix_seconds("published_at")
     full = rows.groupBy(second.alias("_second")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > FULL_SECOND)
-    rows = rows.join(F.broadcast(full), second.eqNullSafe(F.col("_second")), "left")
+    rows = rows.join(full, second.eqNullSafe(F.col("_second")), "left")
     message = F.when(F.col("_n").isNotNull(), F.struct("published_at", "message_id"))
     # Inside a struct null equals null, so a bucket without a time finds its offset too.
     bucket = F.struct(second.alias("second"), message.alias("message"))
@@ -147,17 +150,64 @@ def store_silver(wh: Warehouse, raw_rows: DataFrame, files: list[str] | None = N
     return TransformResult(counts.get(OK, 0), counts.get(NO_DATE, 0), counts.get(OVERFLOW, 0))
 
 
-def snapshot_run(wh: Warehouse, run_id: str, above: int) -> DataFrame:
-    """Write the silver rows with an id beyond ``above`` as the snapshot of one run.
+def transform_run(wh: Warehouse, raw_rows: DataFrame, run_id: str, files: list[str] | None = None) -> TransformResult:
+    """Clean new positions into silver and write the snapshot of exactly the rows that this run stored.
 
-    Only the 29 typed columns are written. Without such rows nothing is.
+    The run is noted before it stores anything. If it stops before its
+    snapshot is complete, the next run writes that one first.
     """
-    rows = wh.read("silver").where(F.col("id") > above).select(*EXPECTED_COLUMNS)
-    if rows.isEmpty():
-        return rows
-    folder = wh.path(f"snapshots/run={run_id}")
-    rows.write.parquet(folder)
-    return wh.spark.read.schema(rows.schema).parquet(folder)
+    finish_snapshots(wh)
+    after = wh.spark.createDataFrame([(run_id, wh.max_value("silver", "id"))], wh.schema("transform_runs"))
+    wh.append("transform_runs", after)
+    result = store_silver(wh, raw_rows, files)
+    finish_snapshots(wh)
+    return result
+
+
+def finish_snapshots(wh: Warehouse) -> None:
+    """Write the snapshot of the last run, unless it is there or the run stored nothing.
+
+    A snapshot holds the 29 typed columns. The snapshot log ties it to the ids
+    it covers, and names only folders that were written completely.
+    """
+    run = wh.read("transform_runs").agg(F.max_by(F.struct("run_id", "after_id"), "after_id").alias("run"), F.max("after_id").alias("after")).first()
+    newest = wh.max_value("silver", "id")
+    first = max(run["after"] or 0, wh.max_value("snapshot_log", "last_id")) + 1
+    if run["run"] is None or newest < first:
+        return
+    folder = f"snapshots/run={run['run']['run_id']}/from={first}-{uuid.uuid4().hex[:8]}"
+    rows = wh.read("silver").where(F.col("id").between(first, newest))
+    rows.sortWithinPartitions("id").select(*EXPECTED_COLUMNS).write.parquet(wh.path(folder))
+    log = wh.spark.createDataFrame([(run["run"]["run_id"], first, newest, folder)], wh.schema("snapshot_log"))
+    wh.append("snapshot_log", log)
+
+
+def read_snapshots(wh: Warehouse) -> DataFrame:
+    """Rows of all complete snapshots: ``run_id``, the first id of the run's rows, and the 29 columns."""
+    schema = wh.schema("silver")
+    typed = T.StructType([f for f in schema.fields if f.name in EXPECTED_COLUMNS])
+    log = wh.read("snapshot_log").select("run_id", "first_id", "folder").collect()  # one row per run
+    if not log:
+        return wh.spark.createDataFrame([], T.StructType([T.StructField("run_id", T.StringType()), T.StructField("first_id", T.LongType()), *typed.fields]))
+    rows = wh.spark.read.schema(typed).option("basePath", wh.path("snapshots")).parquet(*[wh.path(r["folder"]) for r in log])
+    folder = F.regexp_extract("_metadata.file_path", r"/(from=[^/]+)/[^/]+$", 1)
+    runs = wh.spark.createDataFrame([(r["folder"].rpartition("/")[2], r["run_id"], r["first_id"]) for r in log], "folder string, run_id string, first_id long")
+    return rows.select(*EXPECTED_COLUMNS, folder.alias("folder")).join(runs, "folder").select("run_id", "first_id", *EXPECTED_COLUMNS)
+
+
+def restore_silver(lost: Warehouse, restored: Warehouse) -> int:
+    """Fill the silver table of a new warehouse from the snapshots of one that lost its own.
+
+    Every run's rows get ids from the range that they had. Snapshots hold no
+    positions, so the restored rows have none. Returns the number of rows.
+    """
+    scratch = restored.scratch("snapshots")
+    read_snapshots(lost).withColumn("place", F.monotonically_increasing_id()).write.parquet(scratch)
+    rows = assign_dense_keys(restored.spark.read.parquet(scratch), ["first_id", "place"], "id")
+    lineage = {"source_file": F.lit(None).cast("string"), "source_row": F.lit(None).cast("long"), "processed_at": F.current_timestamp()}
+    n = restored.append("silver", rows.withColumns(lineage), sort_by=["id"])
+    restored.remove_scratch(scratch)
+    return n
 
 
 def load_high_water_mark(wh: Warehouse) -> int:
@@ -179,16 +229,8 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     if top is None:
         return LoadResult(0, 0, {})
 
-    # Keys are dense from 1, so a dimension's largest key is its row count.
-    members: dict[str, int] = {}
-    sizes: dict[str, int] = {}
-    for spec in DIMENSIONS:
-        base = wh.max_value(spec.table, spec.key)
-        fresh = new_members(silver, wh.read(spec.table), spec, base).drop("first_id")
-        members[spec.table] = wh.append(spec.table, fresh, sort_by=[spec.key])
-        sizes[spec.table] = base + members[spec.table]
-
-    dims = {spec.table: broadcast_if_small(wh.read(spec.table), rows=sizes[spec.table]) for spec in DIMENSIONS}
+    members = extend_dimensions(wh, silver)
+    dims = {spec.table: broadcast_if_small(wh.read(spec.table)) for spec in DIMENSIONS}
     # A load that crashed after writing its facts must not add them twice.
     loaded = wh.read("fato_acidente").where(F.col("source_id") > hwm).select(F.col("source_id").alias("id"))
     # Silver rows are dated, so those with a state are the ones that become facts.
@@ -196,7 +238,7 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     located = silver.where(F.col("uf").isNotNull()).join(loaded, "id", "left_anti")
     fact_base = wh.max_value("fato_acidente", "sk_acidente")
     numbered = assign_dense_keys(located, ["id"], "sk_acidente", fact_base)
-    fact_rows = project_fact(attach_keys(numbered, dims), keep=["sk_acidente"]).withColumn(
+    fact_rows = project_fact(attach_keys(numbered, dims), keep=["sk_acidente", "source_file"]).withColumn(
         "loaded_at", F.current_timestamp()
     )
     n_facts = wh.append("fato_acidente", fact_rows, sort_by=["sk_acidente"])
@@ -207,7 +249,7 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     payload = F.to_json(F.struct("id", "uf", "municipio", "br", "km"), {"ignoreNullFields": "false"})
     n_missing = wh.append("rejects", reject_rows(missing, "load", "no_location", payload))
 
-    refresh_summaries(wh, time_rows=sizes["dim_tempo"])
+    refresh_summaries(wh, newest=fact_base + n_facts)
     state = wh.spark.createDataFrame(
         [(run_id, int(top), datetime.now(timezone.utc))], wh.schema("load_state")
     )
@@ -215,16 +257,29 @@ def load_star(wh: Warehouse, run_id: str = "load") -> LoadResult:
     return LoadResult(n_facts, n_missing, members)
 
 
-def refresh_summaries(wh: Warehouse, time_rows: int | None = None) -> None:
-    """Recompute both summaries from the whole fact and publish new versions."""
-    fact = wh.read("fato_acidente")
-    dim_time = wh.read("dim_tempo")
-    if time_rows is None:
-        time_rows = wh.max_value("dim_tempo", "sk_tempo")
-    wh.replace_summary(
-        "mv_resumo_uf_ano", summary_state_year(fact, dim_time, wh.read("dim_localizacao"), time_rows)
-    )
-    wh.replace_summary("mv_top_causas", summary_cause_year(fact, dim_time, wh.read("dim_causa"), time_rows))
+def extend_dimensions(wh: Warehouse, silver: DataFrame) -> dict[str, int]:
+    """Append the members that silver rows bring to each dimension; returns their numbers."""
+    added = {}
+    for spec in DIMENSIONS:
+        fresh = new_members(silver, wh.read(spec.table), spec, wh.max_value(spec.table, spec.key)).drop("first_id")
+        added[spec.table] = wh.append(spec.table, fresh, sort_by=[spec.key])
+    return added
+
+
+def refresh_summaries(wh: Warehouse, newest: int | None = None, whole: bool = False) -> None:
+    """Publish new versions of both summaries.
+
+    Only facts above the largest key that a summary already counts are read,
+    and their sums are merged into the stored ones. After a change to older
+    facts, ``whole`` counts all of them again. ``newest`` is the largest
+    accident key, if known.
+    """
+    newest = wh.max_value("fato_acidente", "sk_acidente") if newest is None else newest
+    fact, dim_time = wh.read("fato_acidente"), wh.read("dim_tempo")
+    for name, summarise, dim in (("mv_resumo_uf_ano", summary_state_year, "dim_localizacao"), ("mv_top_causas", summary_cause_year, "dim_causa")):
+        counted = 0 if whole else wh.summary_covers(name)
+        added = summarise(fact.where(F.col("sk_acidente") > counted) if counted else fact, dim_time, wh.read(dim))
+        wh.replace_summary(name, merge_summaries(wh.read(name), added) if counted else added, covers=newest)
 
 
 class QualityGateError(RuntimeError):

@@ -7,13 +7,11 @@ warehouse and consume it with Structured Streaming.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.plans.inputs import read_input
-from roadstar.plans.stages import snapshot_run
+from roadstar.plans.stages import read_snapshots
 from roadstar.session import run_folder
 from roadstar.sources import messages as msg
 from roadstar.streaming.silver_stream import (
@@ -47,8 +45,7 @@ def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows one transform run stored, written to a run-stamped snapshot."""
-    wh = streamed_warehouse(spark, data_dir, "snapshot_silver")
-    return snapshot_run(wh, uuid.uuid4().hex, above=0)
+    return read_snapshots(streamed_warehouse(spark, data_dir, "snapshot_silver")).drop("run_id", "first_id")
 
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:

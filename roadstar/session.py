@@ -24,12 +24,13 @@ JOB_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "roadstar") -> SparkSession:
-    """A session with the job settings, for local runs and tests."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "roadstar") -> SparkSession:
+    """A session with the job settings; local ones get 8 shuffle partitions unless told otherwise."""
     builder = SparkSession.builder.master(master).appName(app)
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

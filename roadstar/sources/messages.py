@@ -15,8 +15,16 @@ from roadstar.model import EXPECTED_COLUMNS, MESSAGE_SIZE, RAW_VALUE_COLUMNS
 from roadstar.operators.keys import assign_dense_keys
 
 RECORDS = "array<map<string,string>>"
-FLAT_OBJECT = r'\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
-"""A JSON object without inner objects, as written; braces inside strings do not count."""
+JSON_SPACE = " \t\n\r"
+
+
+def object_pattern(depth: int) -> str:
+    """A JSON object as written, with inner objects down to ``depth``; braces inside strings do not count."""
+    inner = rf"|{object_pattern(depth - 1)}" if depth else ""
+    return rf'\{{(?:[^"{{}}]++|"(?:[^"\\]++|\\.)*+"{inner})*+\}}'
+
+
+RECORD = object_pattern(4)
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -29,15 +37,18 @@ def parse_bodies(messages: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed array), ``texts`` (each record's JSON) and ``good``.
 
     A body is good when it parses as a JSON array whose elements are all
-    objects, the empty array included. Text after the closing bracket makes
-    it bad.
+    objects, the empty array included, with or without white space around
+    it. Text after the closing bracket makes it bad.
     """
-    records = F.from_json(F.col("body"), RECORDS)
-    closed = F.rtrim(F.col("body")).endswith("]") & F.ltrim(F.col("body")).startswith("[")
+    # Inside an object, a body with anything after its array does not parse.
+    records = F.from_json(F.concat(F.lit('{"records":'), F.col("body"), F.lit("}")), f"records {RECORDS}")["records"]
+    trimmed = F.btrim(F.col("body"), F.lit(JSON_SPACE))
+    closed = trimmed.startswith("[") & trimmed.endswith("]")
     good = closed & records.isNotNull() & F.forall(records, lambda r: r.isNotNull())
-    written = F.regexp_extract_all(F.col("body"), F.lit(FLAT_OBJECT), F.lit(0))
-    # Records with inner objects are told apart by the parser, which drops white space.
-    texts = F.when(F.size(written) == F.size(records), written).otherwise(F.from_json(F.col("body"), "array<string>"))
+    written = F.regexp_extract_all(F.col("body"), F.lit(RECORD), F.lit(0))
+    # Objects nested deeper leave braces behind; the parser tells them apart, but drops white space.
+    flat = ~F.regexp_replace(F.col("body"), RECORD, "").contains("{")
+    texts = F.when(flat, written).otherwise(F.from_json(F.col("body"), "array<string>"))
     return messages.select(
         "*", records.alias("records"), texts.alias("texts"), F.coalesce(good, F.lit(False)).alias("good")
     )

@@ -18,6 +18,7 @@ and restarting at any point neither loses nor repeats a row.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstar.operators.cleaning import POSITION
-from roadstar.plans.stages import ARRIVAL, TransformResult, reject_rows, store_silver
+from roadstar.plans.stages import ARRIVAL, TransformResult, reject_rows, transform_run
 from roadstar.sources import messages as msg
 from roadstar.warehouse import Warehouse
 
@@ -52,13 +53,12 @@ def publish(messages: DataFrame, queue_dir: str) -> None:
     rows.write.mode("append").parquet(queue_dir)
 
 
-def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records with a file position (per position the earliest), and rejects.
+def split_messages(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of parsed messages with a file position (per position the earliest), and rejects.
 
     Rejects are bad messages, with their body, and records of good messages
     without a file or row, with their own text.
     """
-    parsed = msg.parse_bodies(messages)
     bad = parsed.where(~F.col("good")).select(
         "message_id", F.lit(BAD_MESSAGE).alias("error_type"), "source_file",
         F.lit(None).cast("long").alias("source_row"), F.col("body").alias("payload"),
@@ -81,25 +81,28 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return msg.conform_records(records, [*ARRIVAL, "raw_record", *POSITION]), bad.unionByName(lost)
 
 
-def handle_messages(wh: Warehouse, messages: DataFrame) -> TransformResult:
-    """Clean one set of messages into silver and record them in the message log."""
+def handle_messages(wh: Warehouse, messages: DataFrame, run_id: str | None = None) -> TransformResult:
+    """Clean one set of messages into silver, snapshot the stored rows, and record the messages in the log."""
     handled = wh.read("message_log").select("message_id")
-    fresh = msg.first_deliveries(messages.join(handled, "message_id", "left_anti")).persist()
-    records, rejects = split_messages(fresh)
+    # Each body is parsed once; records, rejects and the log are taken from the stored result.
+    scratch = wh.scratch("messages")
+    msg.parse_bodies(msg.first_deliveries(messages.join(handled, "message_id", "left_anti"))).write.parquet(scratch)
+    parsed = wh.spark.read.parquet(scratch)
+    records, rejects = split_messages(parsed)
 
     # All rejects of a message are written by one job, so a message that has one has all.
     seen = wh.read("rejects").where(F.col("error_type").isin(BAD_MESSAGE, NO_POSITION)).select("message_id")
     rejects = rejects.join(seen, "message_id", "left_anti")
     wh.append("rejects", reject_rows(rejects, "transform", F.col("error_type"), F.col("payload")))
 
-    result = store_silver(wh, records)
+    result = transform_run(wh, records, run_id or uuid.uuid4().hex)
 
-    log = msg.parse_bodies(fresh).select(
+    log = parsed.select(
         "message_id", F.when(F.col("good"), "processed").otherwise("failed").alias("status"),
         F.lit(datetime.now(timezone.utc)).alias("handled_at"),
     )
     wh.append("message_log", log)
-    fresh.unpersist()
+    wh.remove_scratch(scratch)
     return result
 
 

@@ -5,6 +5,10 @@ whose files appear at job commit, so a failed task or a lost executor leaves
 no partial rows behind. Summary tables are versioned: a refresh writes a
 complete new version and then appends one row to a small pointer table, so a
 reader sees the previous or the new version, never a mix.
+
+Silver and the fact are stored by yearly file. A correction writes the affected
+files anew under a new revision number, and one append to the table of revisions
+makes both tables switch together. Nothing is ever deleted or changed in place.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +47,25 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("accidents", T.LongType()),
         T.StructField("deaths", T.LongType()),
     ]),
+    "corrections": T.StructType([
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_row", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]),
+    "revisions": T.StructType([
+        T.StructField("source_file", T.StringType()),
+        T.StructField("revision", T.LongType()),
+    ]),
+    "transform_runs": T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("after_id", T.LongType()),
+    ]),
+    "snapshot_log": T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("first_id", T.LongType()),
+        T.StructField("last_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
+    ]),
     "transform_state": T.StructType([
         T.StructField("run_id", T.StringType()),
         T.StructField("max_bronze_id", T.LongType()),
@@ -57,11 +80,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 SUMMARY_TABLES = ("mv_resumo_uf_ano", "mv_top_causas", "state_counts")
 
 # Tables stored in one folder per yearly file, so that checks for positions
-# already stored read only the files a new batch touches.
-PARTITIONED_BY_FILE = ("bronze", "silver")
+# already stored read only the files a new batch touches; and those of them
+# whose files can be replaced by a new revision.
+PARTITIONED_BY_FILE = ("bronze", "silver", "fato_acidente", "corrections")
+REVISED = ("silver", "fato_acidente")
 
 _POINTER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("covers", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -88,38 +114,65 @@ class Warehouse:
         hpath, fs = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _read_path(self, path: str, schema: T.StructType) -> DataFrame:
+    def _read_path(self, path: str, schema: T.StructType, current: bool = False, keep: list[str] | None = None) -> DataFrame:
+        """Rows below a folder; with ``current`` those of each yearly file's current revision."""
+        names = list(dict.fromkeys([*schema.fieldNames(), *(keep or [])]))
+        if current or keep:
+            schema = T.StructType([*schema.fields, *[T.StructField(n, t) for n, t in (("source_file", T.StringType()), ("revision", T.LongType()))
+                                                     if n not in schema.fieldNames() and (current or n in keep)]])
         if not self.exists(path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+            return self.spark.createDataFrame([], schema).select(*names)
+        df = self.spark.read.schema(schema).parquet(path)
+        return (df.where(F.col("revision") == self.revision()) if current else df).select(*names)
 
     def read(self, name: str) -> DataFrame:
         """The table's rows; an empty frame if nothing was ever written."""
         if name in SUMMARY_TABLES:
             return self._read_summary(name)
-        return self._read_path(self.path(name), self.schema(name))
+        return self._read_path(self.path(name), self.schema(name), current=name in REVISED)
 
-    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> int:
+    def revision(self) -> Column:
+        """The current revision of each row's yearly file, 0 if it was never corrected."""
+        rows = self.read("revisions").groupBy("source_file").agg(F.max("revision").alias("revision")).collect()  # one row per corrected file
+        if not rows:
+            return F.lit(0).cast("long")
+        known = F.create_map(*[F.lit(x) for r in rows for x in (r["source_file"], r["revision"])])
+        return F.coalesce(F.element_at(known, F.coalesce("source_file", F.lit(""))), F.lit(0)).cast("long")
+
+    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None, revision: int | None = None) -> int:
         """Append rows, optionally sorted within files for min/max skipping.
 
-        Returns the number of rows written, observed during the write itself.
+        With ``revision`` they belong to a revision of their yearly files that
+        ``publish_revision`` has yet to make current. Returns the number of
+        rows written, observed during the write itself.
         """
-        out = df.select([F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
+        columns = {f.name: F.col(f.name).cast(f.dataType) for f in self.schema(name).fields}
+        if name in PARTITIONED_BY_FILE:
+            columns["source_file"] = F.col("source_file") if "source_file" in df.columns else F.lit(None).cast("string")
+            df = df.withColumn("source_file", columns["source_file"])
+        if name in REVISED:
+            columns["revision"] = self.revision() if revision is None else F.lit(revision).cast("long")
+        out = df.select(*[c.alias(n) for n, c in columns.items()])
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         seen = Observation(f"append-{name}")
         writer = out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if name in PARTITIONED_BY_FILE:
-            writer = writer.partitionBy("source_file")
+            writer = writer.partitionBy("source_file", *(["revision"] if name in REVISED else []))
         writer.parquet(self.path(name))
         return int(seen.get.get("rows") or 0)
 
+    def publish_revision(self, files: list[str], revision: int) -> None:
+        """Make a written revision of some yearly files the current one, for all tables at once."""
+        rows = self.spark.createDataFrame([(f, revision) for f in files], self.schema("revisions"))
+        self.append("revisions", rows.coalesce(1))
+
     def read_files(self, name: str, files: list[str] | None) -> DataFrame:
-        """A table's rows of the given yearly files only (all when ``None``).
+        """A table's rows of the given yearly files only (all when ``None``), with their ``source_file``.
 
         For tables stored per file this reads only those files' folders.
         """
-        df = self.read(name)
+        df = self._read_path(self.path(name), self.schema(name), current=name in REVISED, keep=["source_file"])
         return df if files is None else df.where(F.col("source_file").isin(files))
 
     def max_value(self, name: str, column: str) -> int:
@@ -142,14 +195,22 @@ class Warehouse:
             return self.spark.createDataFrame([], self.schema(name))
         return self._read_path(self.path(f"{name}/v={v}"), self.schema(name))
 
-    def replace_summary(self, name: str, df: DataFrame) -> int:
-        """Write a complete new version, then publish it in one append."""
+    def summary_covers(self, name: str) -> int:
+        """Largest accident key that the current version of a summary counts, 0 if unknown."""
+        row = self._pointer(name).agg(F.max_by("covers", "version").alias("c")).first()
+        return int(row["c"]) if row and row["c"] is not None else 0
+
+    def replace_summary(self, name: str, df: DataFrame, covers: int | None = None) -> int:
+        """Write a complete new version, then publish it in one append.
+
+        ``covers`` is the largest accident key that the version counts.
+        """
         current = self.current_version(name)
         version = max(int(time.time() * 1000), (current or 0) + 1)
         out = df.select([F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
         out.write.mode("errorifexists").parquet(self.path(f"{name}/v={version}"))
         stamp = datetime.now(timezone.utc)
-        self.spark.createDataFrame([(version, stamp)], _POINTER_SCHEMA).coalesce(1).write.mode(
+        self.spark.createDataFrame([(version, covers, stamp)], _POINTER_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self.path(f"{name}/_versions"))
         return version

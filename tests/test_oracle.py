@@ -93,10 +93,12 @@ def _audit_cases():
         (analytics.late_report_lag, audit_sql.LATE_REPORT_LAG_SQL),
         (analytics.duplicate_row_audit, audit_sql.DUPLICATE_ROW_AUDIT_SQL),
         (analytics.reconcile_layers, audit_sql.RECONCILE_LAYERS_SQL),
+        (analytics.stretch_hours_heatmap, audit_sql.STRETCH_HOURS_SQL),
+        (analytics.stretch_year_trend, audit_sql.STRETCH_YEARS_SQL),
     ]
 
 
-@pytest.mark.parametrize("case", range(14))
+@pytest.mark.parametrize("case", range(16))
 def test_audit_jobs(spark, odd_dir, case):
     job, sql = _audit_cases()[case]
     assert_same(job(spark, odd_dir), sql, odd_dir)

@@ -104,6 +104,20 @@ def test_bad_bodies_are_recognised(spark):
     assert got == [True, True, False, False, False, False, False, False, False]
 
 
+def test_white_space_around_a_body_and_nested_records_are_kept(spark):
+    from roadstar.streaming.silver_stream import handle_messages
+
+    nested = ['{"a": {"b": 1}}', '{ "a": [{"b": "}"}, {}], "uf":"x" }']
+    deep = '{"a":' * 9 + "1" + "}" * 9
+    rows = [(1, 1, 1, f"\t[{record(1)}]\r\n"), (2, 2, 1, "\n [" + " , ".join(nested) + "]\t"), (3, 3, 1, f"[{record(2)}][]"),
+            (4, 4, 1, f"[{record(3)}] ]"), (5, 5, 1, f"[{deep}]"), (6, 6, 1, "\u00a0[]")]
+    wh = Warehouse(spark, run_folder(spark, "bodies"))
+    handle_messages(wh, message_frame(spark, rows))
+    assert [r["source_row"] for r in wh.read("silver").collect()] == [1]
+    got = sorted((r["message_id"], r["error_type"], r["payload"]) for r in wh.read("rejects").collect())
+    assert got == sorted([(2, "no_position", x) for x in nested] + [(5, "no_position", deep)] + [(m, "bad_message", rows[m - 1][3]) for m in (3, 4, 6)])
+
+
 def test_bounded_drain_then_second_run(spark):
     from roadstar.plans.streams import drain
 
