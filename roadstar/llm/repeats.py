@@ -121,7 +121,9 @@ def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     held, opened = None, False  # the last suffix so far, and whether it equals the one before it
 
     def made(columns: list, open_: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns[:4]), pa.array(np.full(len(columns[0]), open_))], ["text_id", "start", "prefix", "below", "open"])
+        # Only open suffixes are still to be compared.
+        hashes = [pa.array(c) if open_ else pa.nulls(len(c), pa.int64()) for c in columns[2:4]]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns[:2]), *hashes, pa.array(np.full(len(columns[0]), open_))], ["text_id", "start", "prefix", "below", "open"])
 
     for batch in batches:
         if not batch.num_rows:
