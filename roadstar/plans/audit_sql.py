@@ -93,7 +93,7 @@ WHERE uf IS NOT NULL AND br IS NOT NULL AND km IS NOT NULL
 STRETCH_HOURS_SQL = f"""
 WITH stretches AS ({_STRETCHES}), places AS (
     SELECT uf, br, segment_km, row_number() OVER (ORDER BY sum(mortos) DESC, count(*) DESC, uf, br, segment_km)::INT AS stretch_position
-    FROM stretches GROUP BY ALL)
+    FROM stretches GROUP BY uf, br, segment_km)
 SELECT stretch_position, uf, br, segment_km, substr(horario, 1, 2)::INT AS hour, count(*)::BIGINT AS accidents, sum(mortos)::BIGINT AS deaths
 FROM stretches JOIN places USING (uf, br, segment_km) WHERE horario IS NOT NULL GROUP BY ALL
 """
