@@ -11,18 +11,14 @@ from roadstar.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that links lead to.
 
-    `links` has `a` and `b`; nodes without links do not appear. Each round
-    points every node's larger neighbours, then its smaller ones, at the
-    smallest node next to it, until nothing changes. A node with very many
-    links is a plain skewed join key, which Spark splits.
+    `links` has `a` and `b`, and is read more than once; nodes without links
+    do not appear. Each round points every node's larger neighbours, then its
+    smaller ones, at the smallest node next to it, until every node is linked
+    with the smallest node of its component alone. A node with very many links
+    is a plain skewed join key, which Spark splits.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before:
-            break
-        before = mark
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -32,3 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """True if every larger end has one link, and none of them is also a smaller end."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or (up = 1 and down = 1)").isEmpty()

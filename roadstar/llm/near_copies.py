@@ -35,6 +35,8 @@ BANDS, BAND_ROWS = 24, 4
 PLACES = BANDS * BAND_ROWS
 ROUNDS = 3
 """Comparisons with a new centre; the third in buckets of two bands together."""
+WORTHWHILE = 0.01
+"""A round that links fewer of its pairs is the last; what is left is decided pair by pair."""
 BLOCK_BYTES = 4 << 20
 """Larger buckets are compared block by block; a document counts as its sketch and 1 KB."""
 _TEXT_BITS = 20
@@ -257,7 +259,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     centre only, so a group of copies of any size costs one comparison each.
     Buckets that then hold several classes choose new centres and compare them
     with members of other classes, later within buckets that also share a
-    second band. At last all pairs of different classes that still share a
+    second band, as long as that finds links. At last all pairs of different classes that still share a
     bucket are decided: sketches rule out those too far apart, and the others
     are verified, first each document's closest, then what this left apart.
     """
@@ -279,46 +281,74 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     wanted = banded.select(F.col("node").alias("doc_id")).distinct()
     bag_table = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows, f"doc_id {kind}, bag binary, size bigint, sketch binary").dropDuplicates(["doc_id"]), "bags")
 
-    checked = links = classes = None
+    checked = None
+    classes = None  # of linked documents; all others are their own
 
-    def decide(pairs: DataFrame) -> None:
-        """Verify the pairs that are new, and join the classes of similar ones."""
-        nonlocal checked, links, classes
+    def decide(pairs: DataFrame) -> tuple[DataFrame, int]:
+        """The similar ones among the pairs that are new, and how many were new."""
+        nonlocal checked
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
         checked = pairs if checked is None else checked.unionByName(pairs)
-        found = stored(_verify(pairs, bag_table), "similar")
-        links = found if links is None else links.unionByName(found)
-        classes = stored(connected_components(links), "classes")
+        return stored(_verify(pairs, bag_table), "similar"), pairs.count()
 
     def classed(rows: DataFrame, node: str, name: str) -> DataFrame:
+        if classes is None:
+            return rows.withColumn(name, F.col(node))
         known = classes.select(F.col("node").alias(node), F.col("component").alias(name))
         return rows.join(known, node, "left").withColumn(name, F.coalesce(name, node))
 
+    def join_classes(links: DataFrame) -> None:
+        """Only classes that a link joins are looked at again."""
+        nonlocal classes
+        if classes is None:
+            classes = stored(connected_components(links), "classes")
+            return
+        across = classed(classed(links, "a", "class_a"), "b", "class_b").where("class_a <> class_b")
+        across = stored(across.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "joined-classes")
+        if across.isEmpty():
+            return
+        moved = stored(connected_components(across), "moved-classes")
+        to = moved.select(F.col("node").alias("component"), F.col("component").alias("to"))
+        kept = classes.join(to, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+        classes = stored(kept.unionByName(moved.join(classes, "node", "left_anti")), "classes")
+
     def mixed_buckets() -> DataFrame:
         members = classed(banded, "node", "class")
         mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band")
         return stored(members.join(mixed, "band"), "mixed-bands")
 
+    members = banded.withColumn("class", F.col("node"))
     for turn in range(ROUNDS):
-        members = mixed_buckets() if turn else banded.withColumn("class", F.col("node"))
+        buckets = members
         if turn > 1:
             still = members.select("node", "class", "rank").distinct().join(nodes, "node")
             two = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
                 F.get("bands", i), F.get("bands", (i + turn - 1) % BANDS), i))
-            members = still.select("node", "class", "rank", F.explode(two).alias("band"))
+            buckets = still.select("node", "class", "rank", F.explode(two).alias("band"))
         order = F.struct("rank", "node") if turn % 2 == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-        centre = members.groupBy("band").agg(F.min_by(F.struct("node", "class"), order).alias("centre"))
-        pairs = members.join(centre, "band").where("class <> centre.class")
-        decide(pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+        centre = buckets.groupBy("band").agg(F.min_by(F.struct("node", "class"), order).alias("centre"))
+        pairs = buckets.join(centre, "band").where("class <> centre.class")
+        similar, tried = decide(pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+        found = similar.count()
+        if found:
+            join_classes(similar)
+        if found or not turn:
+            members = mixed_buckets()
+        if found < WORTHWHILE * tried or members.isEmpty():
+            break
 
     sketches = bag_table.select(F.col("doc_id").alias("node"), "size", "sketch")
-    open_ = stored(_undecided(mixed_buckets(), sketches).join(checked, ["a", "b"], "left_anti"), "undecided")
-    ends = open_.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("node"))
-    decide(ends.groupBy("node").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*").distinct())
-    decide(classed(classed(open_, "a", "class_a"), "b", "class_b").where("class_a <> class_b").select("a", "b"))
-
+    open_ = stored(_undecided(members, sketches).join(checked, ["a", "b"], "left_anti"), "undecided")
+    if not open_.isEmpty():
+        ends = open_.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("node"))
+        closest = ends.groupBy("node").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair"))
+        join_classes(decide(closest.select("pair.*").distinct())[0])
+        join_classes(decide(classed(classed(open_, "a", "class_a"), "b", "class_b").where("class_a <> class_b").select("a", "b"))[0])
+
+    if classes is None:
+        classes = first.select("node", F.col("node").alias("component"))
     known = first.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
     out = signed.select("doc_id", "content").join(known, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     nameless = docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
