@@ -91,17 +91,31 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _compare(group: pa.Table) -> pa.Table:
-    """Links between the visitors and the residents of one block of a cell."""
+    """Links between the visitors and the residents of one block of a cell.
+
+    A link counts for its visitor here, and for its resident too unless that
+    one looks into the visitor's own cell and counts the link there.
+    """
     group = group.combine_chunks()
     asks = group["visitor"].to_numpy(zero_copy_only=False)
     node, weight = group["node"].to_numpy(), group["weight"].to_numpy()
     vectors = _matrix(group["vector"].combine_chunks() if isinstance(group["vector"], pa.ChunkedArray) else group["vector"])
     here = np.flatnonzero(~asks)
+    home = group["home"].to_numpy()
+    looks = group["looks"].combine_chunks() if isinstance(group["looks"], pa.ChunkedArray) else group["looks"]
+    looks = looks.take(pa.array(here))
+    looker, looked = np.repeat(np.arange(len(here)), np.diff(looks.offsets.to_numpy())), looks.flatten().to_numpy()
     linked, edges = [], []
     for begin in range(0, int(asks.sum()), BLOCK):
         who = np.flatnonzero(asks)[begin : begin + BLOCK]
         match = (vectors[who] @ vectors[here].T >= COSINE) & (node[who][:, None] != node[here])
         linked.append((who, match @ weight[here]))
+        homes, which = np.unique(home[who], return_inverse=True)
+        place = np.minimum(np.searchsorted(homes, looked), len(homes) - 1)
+        known = homes[place] == looked
+        meets_there = np.zeros((len(homes), len(here)), bool)
+        meets_there[place[known], looker[known]] = True
+        linked.append((here, weight[who] @ (match & ~meets_there[which])))
         # Nodes of one component of this block are all tied to its smallest node.
         some, other = np.flatnonzero(match.any(axis=1)), np.flatnonzero(match.any(axis=0))
         if len(some):
@@ -131,7 +145,8 @@ def vector_links(embeddings: DataFrame) -> DataFrame:
     Vectors with equal labels and a cosine of 0.93 or more are linked. Null
     labels, and vectors that are null, empty, zero or hold a null or a number
     that is not finite, link with nothing and are kept. Equal vectors are compared
-    once and counted as often as they occur. Of rows that share a `vec_id`,
+    once and counted as often as they occur, and a link that is found counts for
+    both its ends. Of rows that share a `vec_id`,
     one vector stands for all. Vectors of different lengths are not compared.
     """
     spark = embeddings.sparkSession
@@ -170,7 +185,7 @@ def vector_links(embeddings: DataFrame) -> DataFrame:
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     dealt = dealt.withColumn("resident_block", F.explode(F.when(F.col("visitor"), every("resident_blocks")).otherwise(F.array(own("resident_blocks")))))
     dealt = dealt.withColumn("visitor_block", F.explode(F.when(F.col("visitor"), F.array(own("visitor_blocks"))).otherwise(every("visitor_blocks"))))
-    found = dealt.select("kind", "cell", "resident_block", "visitor_block", "visitor", "node", "weight", "vector").groupBy(
+    found = dealt.select("kind", "cell", "resident_block", "visitor_block", "visitor", "node", "weight", "vector", "home", "looks").groupBy(
         "kind", "cell", "resident_block", "visitor_block").applyInArrow(_compare, "node bigint, n bigint, tied_to bigint")
     found = stored(found, "vector-links")
 
@@ -194,11 +209,17 @@ def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
             for begin in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(begin, BLOCK)
                 cells = shared.value.cells(_matrix(batch.column(3)))
+                width = cells.shape[1]
+                home = np.repeat(cells[:, 0], width + 1).astype(np.int32)
+                # Only the resident's row carries the cells that its vector looks into.
+                ends = np.cumsum(np.tile([width] + [0] * width, batch.num_rows))
+                looks = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(cells.ravel().astype(np.int32)))
                 cells = np.hstack([cells[:, :1], cells])
                 rows = np.repeat(np.arange(batch.num_rows), cells.shape[1])
                 visitor = np.tile(np.arange(cells.shape[1]) > 0, batch.num_rows)
                 copied = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*copied.columns, pa.array(cells.ravel().astype(np.int32)), pa.array(visitor)], [*copied.schema.names, "cell", "visitor"])
+                yield pa.RecordBatch.from_arrays([*copied.columns, pa.array(cells.ravel().astype(np.int32)), pa.array(visitor), pa.array(home), looks],
+                    [*copied.schema.names, "cell", "visitor", "home", "looks"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema)
-    return nodes.mapInArrow(run, f"{fields}, cell int, visitor boolean")
+    return nodes.mapInArrow(run, f"{fields}, cell int, visitor boolean, home int, looks array<int>")

@@ -135,6 +135,19 @@ def test_vector_links_match_all_pairs(spark):
     assert np.mean([r["component_id"] == expected[r["vec_id"]] for r in found]) > 0.98
 
 
+def test_vector_links_count_for_both_ends(spark, monkeypatch):
+    """Also where only one of two vectors looks into the other's cell."""
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 4)
+    monkeypatch.setattr(vector_links, "RECALL", 0.5)
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(300, 16))
+    rows = [(2 * i + k, (v + k * draw.normal(scale=0.2, size=16)).tolist(), 0) for i, v in enumerate(vectors) for k in (0, 1)]
+    found = {r["vec_id"]: r for r in vector_links.vector_links(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()}
+    pairs = [(found[i], found[i + 1]) for i in range(0, 600, 2)]
+    assert all(a["n_links"] == b["n_links"] == int(a["component_id"] == b["component_id"]) for a, b in pairs)
+    assert sum(a["n_links"] for a, _ in pairs) > 100
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     def capture(record, url, hour, status, **headers):
         at = None if hour is None else datetime.datetime(2024, 1, 1, hour)
