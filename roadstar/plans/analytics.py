@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.operators import analytics, risk
+from roadstar.operators import analytics, circumstances, places, risk, spellings
 from roadstar.operators.cleaning import POSITION, distinct_positions
 from roadstar.plans.inputs import read_input
 from roadstar.plans.silver import silver_warehouse
@@ -103,3 +103,18 @@ def fatal_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     past, later = (silver.where(c) for c in (F.col("data_inversa") < "2023-01-01", F.col("data_inversa") >= "2023-01-01"))
     scored = risk.score_risk(later, risk.fit_risk(past, wh.path("models/fatal_risk")))
     return scored.select(*POSITION, (F.col("mortos") > 0).alias("fatal"), "probability")
+
+
+def locate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place on the map for every accident, if need be that of the nearest one on its highway."""
+    return places.locate_accidents(silver_warehouse(spark, data_dir, "locate_accidents").read("silver"))
+
+
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of municipalities, causes and types, with the usual one of each."""
+    return spellings.unify_spellings(silver_warehouse(spark, data_dir, "unify_spellings").read("silver"))
+
+
+def fatal_circumstances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often accidents are fatal under every frequent combination of circumstances."""
+    return circumstances.fatal_circumstances(silver_warehouse(spark, data_dir, "fatal_circumstances").read("silver"))

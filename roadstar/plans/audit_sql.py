@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from roadstar.functions.text import WHITE_SPACE_CLASS
 from roadstar.model import DURATION_BUCKETS, RAW_VALUE_COLUMNS
+from roadstar.operators.circumstances import CIRCUMSTANCES
 from roadstar.plans.silver_sql import CLEANED_POSITIONS_SQL, POSITIONS_SQL, SILVER_SQL
 from roadstar.plans.star_sql import FACT_SQL
 
@@ -231,3 +232,28 @@ SELECT r.ano::INT AS ano, r.source_file,
        (CASE WHEN f.header IS NOT NULL AND coalesce(c.n, 0) > 0 THEN c.n ELSE 0 END)::BIGINT AS data_lines
 FROM named r LEFT JOIN source_files f USING (source_file) LEFT JOIN counts c USING (source_file)
 """
+
+# Coordinates of every accident: its own, or those of the nearest located one on the highway.
+LOCATE_ACCIDENTS_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+located AS (SELECT * FROM s WHERE latitude <> 0 AND longitude <> 0),
+near AS (SELECT q.uf, q.br, q.km, l.latitude, l.longitude, l.source_file, l.source_row, abs(l.km - q.km) AS off
+         FROM (SELECT DISTINCT uf, br, km FROM s) q JOIN located l ON l.uf = q.uf AND l.br = q.br AND l.km IS NOT NULL AND q.km IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY q.uf, q.br, q.km ORDER BY abs(l.km - q.km), l.km, l.source_file, l.source_row) = 1)
+SELECT source_file, source_row, latitude, longitude, source_file AS donor_file, source_row AS donor_row, 0::DECIMAL(11,3) AS km_off FROM located
+UNION ALL
+SELECT s.source_file, s.source_row, n.latitude, n.longitude, n.source_file, n.source_row, n.off
+FROM s LEFT JOIN near n ON n.uf = s.uf AND n.br = s.br AND n.km = s.km
+WHERE NOT coalesce(s.latitude <> 0 AND s.longitude <> 0, false)
+"""
+
+_FIXED = " AND ".join(f"(grouping({c}) = 1 OR {c} IS NOT NULL)" for c in CIRCUMSTANCES)
+
+# Accidents and fatal ones under every combination of circumstances that covers 1% of them.
+FATAL_CIRCUMSTANCES_SQL = f"""
+WITH s AS ({SILVER_SQL})
+SELECT {", ".join(CIRCUMSTANCES)}, accidents, fatal_accidents, {_round4("fatal_accidents", "accidents")} AS fatal_share
+FROM (SELECT {", ".join(CIRCUMSTANCES)}, count(*)::BIGINT AS accidents, count(*) FILTER (WHERE mortos > 0)::BIGINT AS fatal_accidents
+      FROM s GROUP BY CUBE ({", ".join(CIRCUMSTANCES)})
+      HAVING {_FIXED} AND count(*) * 100 >= (SELECT count(*) FROM s))
+"""
