@@ -10,6 +10,7 @@ cannot change a result: such a slice is encoded pre-token by pre-token.
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -36,6 +37,8 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 _NONE = np.int32(2**31 - 1)
 GROUP = 8192
 """Pre-tokens merged together."""
+LONG = 256
+"""Pre-tokens of more bytes are merged one by one, with a heap."""
 
 Pieces = tuple[np.ndarray, np.ndarray, np.ndarray]
 """Ids one after another, and where those of each piece begin and how many they are."""
@@ -58,6 +61,7 @@ class Vocabulary:
                 left, right = self.ids.get(token[:cut]), self.ids.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = i
+        self.pairs = pairs
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ids = np.array([pairs[k] for k in sorted(pairs)], np.int32)
         self.of_byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
@@ -82,9 +86,10 @@ class Vocabulary:
         order = np.argsort(sizes, kind="stable")
         begin, length = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
         flat, used, i = [], 0, 0
-        while i < len(order):
+        short = int(np.searchsorted(sizes[order], LONG, "right"))
+        while i < short:
             # Pieces of similar length share a matrix of bounded size.
-            j = min(len(order), i + GROUP)
+            j = min(short, i + GROUP)
             while j > i + 1 and sizes[order[j - 1]] > 2 * sizes[order[i]] + 8:
                 j = i + (j - i) // 2
             group = order[i:j]
@@ -92,6 +97,10 @@ class Vocabulary:
             length[group], begin[group] = counts, used + np.cumsum(counts) - counts
             flat.append(ids)
             used, i = used + len(ids), j
+        for k in order[short:].tolist():
+            flat.append(self._merge_long(data[starts[k] : ends[k]]))
+            begin[k], length[k] = used, len(flat[-1])
+            used += len(flat[-1])
         return np.concatenate(flat) if flat else np.zeros(0, np.int32), begin, length
 
     def _merge_group(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +132,34 @@ class Vocabulary:
         kept = parts.T >= 0
         return parts.T[kept], kept.sum(axis=1)
 
+    def _merge_long(self, piece: np.ndarray) -> np.ndarray:
+        """One pre-token; its pairs wait in a heap by rank, then place, so time grows little faster than length."""
+        parts = self.of_byte[piece]
+        ranks = self._rank(parts[:-1], parts[1:])
+        some = np.flatnonzero(ranks != _NONE)
+        waiting = (ranks[some].astype(np.int64) << 32 | some).tolist()
+        heapq.heapify(waiting)
+        n, parts, ranks = len(parts), parts.tolist(), ranks.tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        while waiting:
+            joined, i = divmod(heapq.heappop(waiting), 1 << 32)
+            if ranks[i] != joined:  # the pair has changed since
+                continue
+            gone = after[i]
+            follows = after[i] = after[gone]
+            parts[i], parts[gone] = joined, -1
+            if follows < n:
+                before[follows] = i
+                ranks[gone] = -1
+            for left, right in ((before[i], i), (i, follows)):
+                if left >= 0:
+                    found = self.pairs.get(parts[left] << 32 | parts[right], -1) if right < n else -1
+                    if left < n - 1:
+                        ranks[left] = found
+                    if found >= 0:
+                        heapq.heappush(waiting, found << 32 | left)
+        return np.array([x for x in parts if x >= 0], np.int32)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged id of each pair, or `_NONE`; -1 is no part."""
         keys = left.astype(np.int64) << 32 | right

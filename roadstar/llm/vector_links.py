@@ -3,8 +3,9 @@
 Vectors are cut in two halves, each with a codebook of its own, and a pair of
 codes is a cell of the product grid. A vector is stored in its own cell and
 looks into the nearest ones, in the order of the summed distances of both
-halves. How many cells it visits is measured: on a sample, and on neighbours
-made at exactly the threshold, that many find the target share of all links.
+halves. How many cells it visits is measured on a sample: that many find the
+target share of links, both to each vector's farthest linked neighbour in the
+sample and to neighbours made at exactly the threshold.
 Every candidate is then verified by cosine in double precision.
 """
 
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.components import connected_components
@@ -25,9 +26,12 @@ COSINE = 0.93
 RECALL = 0.999
 SAMPLE_ROWS = 8_000
 """Vectors that the codebooks and the number of visits are fitted on, about."""
+CODE_ROWS = 16
+"""Large codebooks are fitted on so many vectors for each code instead."""
+PROBES = 2_000
+"""Vectors of the sample whose neighbours are looked for."""
 CELL_ROWS = 128
 """Vectors of one label that a cell should hold, on average."""
-MAX_CODES = 64
 BLOCK = 1_024
 """Vectors compared at once; a fuller cell is cut into blocks that all meet."""
 
@@ -40,7 +44,7 @@ def _codebook(half: np.ndarray, n: int) -> np.ndarray:
     """Lloyd's algorithm from a fixed start."""
     codes = half[np.random.Generator(np.random.PCG64(5)).permutation(len(half))[:n]].copy()
     for _ in range(12):
-        near = _distances(half, codes).argmin(axis=1)
+        near = np.concatenate([_distances(half[i : i + BLOCK], codes).argmin(axis=1) for i in range(0, len(half), BLOCK)])
         for k in np.unique(near):
             codes[k] = half[near == k].mean(axis=0)
     return codes
@@ -60,27 +64,42 @@ class MultiIndex:
         ranks = [np.argsort(s, axis=1, kind="stable") for s in sides]
         near = [np.take_along_axis(s, r, 1) for s, r in zip(sides, ranks)]
         # The cell of the i-th and j-th nearest codes comes after i * j - 1 others at least.
-        i, j = np.meshgrid(np.arange(len(self.left)), np.arange(len(self.right)), indexing="ij")
-        reach = (i + 1) * (j + 1) <= visits
-        i, j = i[reach], j[reach]
+        reach = np.minimum(visits // np.arange(1, len(self.left) + 1), len(self.right))
+        i = np.repeat(np.arange(len(reach)), reach)
+        j = np.arange(len(i)) - np.repeat(np.cumsum(reach) - reach, reach)
         order = np.argsort(near[0][:, i] + near[1][:, j], axis=1, kind="stable")[:, :visits]
         return np.take_along_axis(ranks[0], i[order], 1) * len(self.right) + np.take_along_axis(ranks[1], j[order], 1)
 
+    def places(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells each vector visits before it comes to the given one."""
+        middle = len(self.left[0])
+        left, right = _distances(vectors[:, :middle], self.left), _distances(vectors[:, middle:], self.right)
+        row = np.arange(len(vectors))
+        reach = left[row, cells // len(self.right)] + right[row, cells % len(self.right)]
+        right.sort(axis=1)
+        return np.array([np.searchsorted(r, far - b).sum() for r, far, b in zip(right, reach, left)], np.int64)
+
 
 def fit_index(vectors: np.ndarray, codes: int) -> MultiIndex:
     """Codebooks from unit vectors, and the visits that reach the target recall."""
     middle = max(1, vectors.shape[1] // 2)
     codes = min(codes, len(vectors))
-    index = MultiIndex(_codebook(vectors[:, :middle], codes), _codebook(vectors[:, middle:], codes), codes * codes)
+    index = MultiIndex(_codebook(vectors[:, :middle], codes), _codebook(vectors[:, middle:], codes), 1)
     random = np.random.Generator(np.random.PCG64(6))
-    near = vectors[:2_000]
+    near = vectors[:PROBES]
     noise = random.normal(size=near.shape)
     noise -= (noise * near).sum(1)[:, None] * near
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     made = COSINE * near + np.sqrt(1 - COSINE**2) * noise
-    home = index.cells(made, 1)
-    place = (index.cells(near) == home).argmax(axis=1)
-    visits = int(np.quantile(place, RECALL, method="higher")) + 1
+    visits = int(np.quantile(index.places(near, index.cells(made)[:, 0]), RECALL, method="higher")) + 1
+    cosines = np.concatenate([near[i : i + BLOCK] @ vectors.T for i in range(0, len(near), BLOCK)])
+    cosines[cosines < COSINE] = 2
+    linked = np.flatnonzero((cosines < 1 - 1e-9).any(axis=1))
+    if len(linked):
+        a, b = near[linked], vectors[cosines[linked].argmin(axis=1)]
+        # Either end can find the link.
+        found = np.minimum(index.places(a, index.cells(b)[:, 0]), index.places(b, index.cells(a)[:, 0]))
+        visits = max(visits, int(np.quantile(found, RECALL, method="higher")) + 1)
     return MultiIndex(index.left, index.right, visits)
 
 
@@ -147,13 +166,14 @@ def vector_links(embeddings: DataFrame) -> DataFrame:
     that is not finite, link with nothing and are kept. Equal vectors are compared
     once and counted as often as they occur, and a link that is found counts for
     both its ends. Of rows that share a `vec_id`,
-    one vector stands for all. Vectors of different lengths are not compared.
+    the vector whose hash is smallest stands for all. Vectors of different lengths are not compared.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("label"), F.col("embedding").cast("array<double>").alias("vector"))
     length = F.aggregate("vector", F.lit(0.0).cast("double"), lambda s, x: s + x * x)
     sound = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (length > 0) & (length < float("inf"))
-    usable = rows.where(F.coalesce(sound, F.lit(False))).dropDuplicates(["vec_id"])
+    order = Window.partitionBy("vec_id").orderBy(F.xxhash64("label", "vector"))
+    usable = rows.where(F.coalesce(sound, F.lit(False))).withColumn("n", F.row_number().over(order)).where("n = 1").drop("n")
     usable = stored(usable.withColumn("same", F.xxhash64("label", "vector")), "vectors")
     groups = usable.groupBy("same", "label").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight"))
     groups = stored(groups, "equal-vectors")
@@ -165,8 +185,8 @@ def vector_links(embeddings: DataFrame) -> DataFrame:
     for size in [r["length"] for r in nodes.select("kind.length").distinct().collect()]:  # vector lengths, as a rule one
         some = nodes.where(F.col("kind.length") == size)
         total = some.agg(F.count(F.lit(1)), F.approx_count_distinct("kind")).first()
-        codes = int(np.clip(round((total[0] / (total[1] * CELL_ROWS)) ** 0.5), 1, MAX_CODES))
-        sample = bounded_sample(some, F.col("node"), SAMPLE_ROWS).select("vector").toPandas()["vector"]
+        codes = int(np.clip(round((total[0] / (total[1] * CELL_ROWS)) ** 0.5), 1, None))
+        sample = bounded_sample(some, F.col("node"), max(SAMPLE_ROWS, CODE_ROWS * codes)).select("vector").toPandas()["vector"]
         fitted = np.stack([np.asarray(v, np.float64) for v in sample]) if len(sample) else np.ones((1, size))
         index = fit_index(fitted / np.linalg.norm(fitted, axis=1, keepdims=True), codes)
         parts.append(_visits(some, index))

@@ -148,6 +148,19 @@ def test_vector_links_count_for_both_ends(spark, monkeypatch):
     assert sum(a["n_links"] for a, _ in pairs) > 100
 
 
+def test_links_of_vectors_that_differ_in_few_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 8)
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(1500, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = vectors.copy()
+    near[np.arange(1500), draw.integers(0, 32, 1500)] += 0.35
+    linked = (vectors * near).sum(axis=1) / np.linalg.norm(near, axis=1) >= 0.93
+    rows = [(2 * i + k, v.tolist(), 0) for i, pair in enumerate(zip(vectors, near)) for k, v in enumerate(pair)]
+    found = {r["vec_id"]: r["n_links"] for r in vector_links.vector_links(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert np.mean([found[2 * i] == found[2 * i + 1] == 1 for i in np.flatnonzero(linked)]) >= 0.99
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     def capture(record, url, hour, status, **headers):
         at = None if hour is None else datetime.datetime(2024, 1, 1, hour)

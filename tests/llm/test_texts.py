@@ -4,7 +4,9 @@ import base64
 import os
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from roadstar.llm import byte_pairs, source_mix, text_statistics, token_files
@@ -40,7 +42,9 @@ def test_byte_pairs_match_the_library_and_decode(documents, odd_texts):
     ranks = byte_pairs.read_ranks(path)
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    texts = odd_texts + random_texts(500) + ["<|endoftext|>"]
+    draw = random.Random(4)
+    long = ["".join(draw.choices(letters, k=n)) for n in (257, 3000) for letters in ("ab", "the nation", "aé中")]
+    texts = odd_texts + random_texts(500) + ["<|endoftext|>"] + long + [x.replace(" ", "") for x in long]
     rows = byte_pairs.decode_tokens(byte_pairs.encode_texts(documents(texts), ranks), ranks).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
         ids = library.encode_ordinary(text or "")
@@ -50,6 +54,15 @@ def test_byte_pairs_match_the_library_and_decode(documents, odd_texts):
         assert len(ends) == len(ids) and (not ends or ends[-1] == len((text or "").encode()))
 
 
+def test_a_million_letters_merge_in_seconds():
+    vocabulary = byte_pairs.Vocabulary(byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    letters = np.random.default_rng(2).integers(97, 123, 1_000_000, dtype=np.uint8)
+    began = time.monotonic()
+    ids, _, length = vocabulary.encode(letters, np.array([0]), np.array([len(letters)]))
+    assert time.monotonic() - began < 60
+    assert length[0] == len(ids) and np.array_equal(vocabulary.decode(ids), letters)
+
+
 def test_token_files_round_trip(spark, documents, odd_texts, tmp_path):
     from tokenizers import Tokenizer
 
