@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.operators import analytics, circumstances, places, risk, spellings
+from roadstar.operators import analytics, chains, circumstances, places, risk, spellings
 from roadstar.operators.cleaning import POSITION, distinct_positions
 from roadstar.plans.inputs import read_input
 from roadstar.plans.silver import silver_warehouse
@@ -110,6 +110,11 @@ def locate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.locate_accidents(silver_warehouse(spark, data_dir, "locate_accidents").read("silver"))
 
 
+def accident_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents that followed one another closely on the same road."""
+    return chains.accident_chains(silver_warehouse(spark, data_dir, "accident_chains").read("silver"))
+
+
 def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of municipalities, causes and types, with the usual one of each."""
     return spellings.unify_spellings(silver_warehouse(spark, data_dir, "unify_spellings").read("silver"))

@@ -8,8 +8,8 @@ second run over the same input lands, stores and loads nothing.
 
 from __future__ import annotations
 
-import time
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from roadstar.plans.stages import (
     enforce_quality,
     load_star,
     quality_checks,
+    run_stage,
     transform_run,
 )
 from roadstar.session import run_folder
@@ -65,16 +66,7 @@ def run_daily(
     """
     run_id = run_id or uuid.uuid4().hex
 
-    def stage(name, work):
-        start = time.time()
-        try:
-            rows, ok = work()
-        except Exception:
-            wh.log_stage(run_id, name, None, None, False)
-            raise
-        wh.log_stage(run_id, name, rows, time.time() - start, ok)
-        return ok
-
+    stage = partial(run_stage, wh, run_id)
     stage("ingestion", lambda: (land_lines(wh, lines, files, years, max_records), True))
     stage("transform", lambda: (transform_new(wh, run_id), True))
     stage("load", lambda: (load_star(wh, run_id).facts, True))

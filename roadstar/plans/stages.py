@@ -8,7 +8,9 @@ below the load high-water mark are not loaded again.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -45,6 +47,18 @@ class LoadResult:
     members: dict[str, int]
 
 
+def run_stage(wh: Warehouse, run_id: str, name: str, work: Callable[[], tuple[int, bool]]) -> bool:
+    """Run one stage, which returns its rows and whether it passed, and log it, also if it raises."""
+    start = time.time()
+    try:
+        rows, ok = work()
+    except Exception:
+        wh.log_stage(run_id, name, None, None, False)
+        raise
+    wh.log_stage(run_id, name, rows, time.time() - start, ok)
+    return ok
+
+
 def reject_rows(df: DataFrame, stage: str, error_type: F.Column | str, payload: F.Column) -> DataFrame:
     et = F.lit(error_type) if isinstance(error_type, str) else error_type
     return df.select(

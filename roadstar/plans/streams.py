@@ -19,6 +19,7 @@ from roadstar.streaming.silver_stream import (
     publish,
     stream_state_counts as run_state_counts,
     stream_to_silver,
+    stream_to_star,
 )
 from roadstar.warehouse import Warehouse
 
@@ -36,6 +37,26 @@ def stream_messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return streamed_warehouse(spark, data_dir, "stream_messages_to_silver").read("silver")
 
 
+def summary_entries(wh: Warehouse) -> DataFrame:
+    """Accidents and deaths of both stored summaries: by year and state, and by year and cause."""
+    def entries(table: str, summary: str, member: str) -> DataFrame:
+        return wh.read(table).select(F.lit(summary).alias("summary"), "ano", F.col(member).alias("member"), "total_acidentes", "total_mortos")
+
+    return entries("mv_resumo_uf_ano", "uf", "uf").unionByName(entries("mv_top_causas", "causa", "causa_acidente"))
+
+
+def stream_messages_to_star(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+    """Both summaries after the queue arrived in some parts, in order of publication, each loaded at once."""
+    wh = Warehouse(spark, run_folder(spark, "stream_messages_to_star"))
+    messages = read_input(spark, data_dir, "queue_messages").withColumn("_at", F.unix_micros("published_at"))
+    cuts = messages.approxQuantile("_at", [i / arrivals for i in range(1, arrivals)], 0.01)
+    part = sum((F.col("_at") > cut).cast("int") for cut in cuts) if cuts else F.lit(0)
+    for i in range(len(cuts) + 1):
+        publish(messages.where(part == i), wh.path("queue"))
+        stream_to_star(spark, wh, wh.path("queue"), wh.path("_checkpoints/star"))
+    return summary_entries(wh)
+
+
 def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running accidents and deaths per state over the streamed silver rows."""
     wh = streamed_warehouse(spark, data_dir, "stream_state_counts")

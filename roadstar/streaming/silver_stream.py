@@ -19,6 +19,7 @@ and restarting at any point neither loses nor repeats a row.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstar.operators.cleaning import POSITION
-from roadstar.plans.stages import ARRIVAL, TransformResult, reject_rows, transform_run
+from roadstar.plans.stages import ARRIVAL, TransformResult, load_star, reject_rows, run_stage, transform_run
 from roadstar.sources import messages as msg
 from roadstar.warehouse import Warehouse
 
@@ -106,11 +107,11 @@ def handle_messages(wh: Warehouse, messages: DataFrame, run_id: str | None = Non
     return result
 
 
-def stream_to_silver(spark: SparkSession, wh: Warehouse, queue_dir: str, checkpoint: str) -> None:
-    """Drain everything pending in ``queue_dir`` into silver, then stop."""
+def drain_queue(spark: SparkSession, queue_dir: str, checkpoint: str, handle: Callable[[DataFrame], object]) -> None:
+    """Hand everything pending in ``queue_dir`` to ``handle``, then stop; progress stays in the checkpoint."""
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(queue_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle_messages(wh, batch))
+        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -120,6 +121,27 @@ def stream_to_silver(spark: SparkSession, wh: Warehouse, queue_dir: str, checkpo
         raise RuntimeError(str(query.exception()))
 
 
+def stream_to_silver(spark: SparkSession, wh: Warehouse, queue_dir: str, checkpoint: str) -> None:
+    """Drain everything pending in ``queue_dir`` into silver, then stop."""
+    drain_queue(spark, queue_dir, checkpoint, lambda batch: handle_messages(wh, batch))
+
+
+def load_messages(wh: Warehouse, messages: DataFrame) -> None:
+    """Bring one set of messages into silver, the star and its summaries.
+
+    The load takes all silver rows above its high-water mark, so rows of a
+    set that stopped between both stages reach the star with the next one.
+    """
+    run_id = uuid.uuid4().hex
+    run_stage(wh, run_id, "transform", lambda: (handle_messages(wh, messages, run_id).stored, True))
+    run_stage(wh, run_id, "load", lambda: (load_star(wh, run_id).facts, True))
+
+
+def stream_to_star(spark: SparkSession, wh: Warehouse, queue_dir: str, checkpoint: str) -> None:
+    """Drain everything pending in ``queue_dir`` into the star, then stop."""
+    drain_queue(spark, queue_dir, checkpoint, lambda batch: load_messages(wh, batch))
+
+
 def stream_state_counts(spark: SparkSession, wh: Warehouse, checkpoint: str) -> None:
     """Keep running accident and death counts per state over the silver stream.
 

@@ -52,6 +52,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("source_row", T.LongType()),
         T.StructField("delivered_at", T.TimestampType()),
     ]),
+    "accident_versions": T.StructType([
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_row", T.LongType()),
+        T.StructField("corrected", T.BooleanType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("outcome", T.StringType()),
+        *model.SILVER_TYPED.fields,
+    ]),
     "revisions": T.StructType([
         T.StructField("source_file", T.StringType()),
         T.StructField("revision", T.LongType()),
@@ -82,7 +90,7 @@ SUMMARY_TABLES = ("mv_resumo_uf_ano", "mv_top_causas", "state_counts")
 # Tables stored in one folder per yearly file, so that checks for positions
 # already stored read only the files a new batch touches; and those of them
 # whose files can be replaced by a new revision.
-PARTITIONED_BY_FILE = ("bronze", "silver", "fato_acidente", "corrections")
+PARTITIONED_BY_FILE = ("bronze", "silver", "fato_acidente", "corrections", "accident_versions")
 REVISED = ("silver", "fato_acidente")
 
 _POINTER_SCHEMA = T.StructType([
