@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstar.session import run_folder
+from roadstar.session import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table below the shared folder and read it back.
-
-    This cuts the lineage, so work done before is not repeated and survives
-    the loss of executors.
-    """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["bounded_sample", "held_out", "labelled", "stored"]
 
 
 def held_out(doc_id: Column) -> Column:
