@@ -225,11 +225,10 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 # Queue --------------------------------------------------------------------------
 
 def publish_message_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's positions packed into JSON-array messages of at most 500."""
-    rows = distinct_positions(read_input(spark, data_dir, "accident_rows"))
-    batches = msg.pack(rows)
+    """Each file's positions packed into JSON-array messages of at most 500, stored as compressed text."""
+    batches = msg.pack(read_input(spark, data_dir, "accident_rows"))
     folder = run_folder(spark, "publish_message_batches")
-    batches.write.json(f"{folder}/queue")
+    batches.write.json(f"{folder}/queue", compression="gzip")
     schema = ("source_file string, batch_no int, n_records int, first_source_row bigint, "
               "last_source_row bigint, body string")
     return spark.read.schema(schema).json(f"{folder}/queue")

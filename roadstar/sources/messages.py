@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadstar.functions import normalize_name
 from roadstar.model import EXPECTED_COLUMNS, MESSAGE_SIZE, RAW_VALUE_COLUMNS
-from roadstar.operators.keys import assign_dense_keys
+from roadstar.operators.keys import assign_dense_keys, bucket_of
 
 RECORDS = "array<map<string,string>>"
 JSON_SPACE = " \t\n\r"
@@ -84,30 +84,39 @@ def conform_records(records: DataFrame, keep: list[str]) -> DataFrame:
 def pack(rows: DataFrame, size: int = MESSAGE_SIZE) -> DataFrame:
     """Pack each file's positions, in order, into batches of ``size`` records.
 
-    Positions are numbered densely per file (no single-task window), cut
-    into consecutive batches, and each batch's records are sorted by
-    position inside its own group.
+    A position that landed several times counts once, with its earliest copy.
+    The positions alone are numbered first. That tells where batches begin, so
+    that the records, which are much larger, are shuffled once, in stretches of
+    whole batches. The table of stretches has one row per 65,000 positions.
     """
+    rows = rows.where(F.col("source_file").isNotNull() & F.col("source_row").isNotNull())
+    ranked = assign_dense_keys(rows.select("source_file", "source_row").distinct(), ["source_file", "source_row"], "_rank", partition_cols=["source_file"])
+    begins = F.when((F.col("_rank") - 1) % size == 0, F.struct("source_row", F.floor((F.col("_rank") - 1) / size).alias("batches")))
+    earlier = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = ranked.groupBy("source_file", bucket_of("source_row").alias("_bucket")).agg(F.min(begins).alias("_own"))
+    stretches = stretches.withColumn("_before", F.last("_own", ignorenulls=True).over(earlier))
+    begun = F.when(F.col("source_row") >= F.col("_own.source_row"), F.col("_own.batches")).otherwise(F.col("_before.batches"))
+    placed = rows.withColumn("_bucket", bucket_of("source_row")).join(F.broadcast(stretches), ["source_file", "_bucket"])
+    placed = placed.withColumn("_begun", begun).repartition("source_file", "_begun")
+
+    stretch = ["source_file", "_begun"]
+    copy = Window.partitionBy(*stretch, "source_row").orderBy(F.col("ingested_at") if "ingested_at" in rows.columns else F.lit(1))
+    first = placed.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1)
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy("source_row"))
     year = F.regexp_extract(F.col("source_file"), r"(\d{4})", 1)
-    record = F.struct(
+    record = F.to_json(F.struct(
         *[F.col(c) for c in RAW_VALUE_COLUMNS],
         year.alias("_source_year"),
         F.col("source_file").alias("_source_file"),
         F.col("source_row").alias("source_row"),
-    )
-    ranked = assign_dense_keys(
-        rows.select("source_file", "source_row", record.alias("record")),
-        ["source_file", "source_row"], "_rank", partition_cols=["source_file"],
-    )
-    batched = ranked.withColumn("batch_no", (F.floor((F.col("_rank") - 1) / size) + 1).cast("int"))
-    grouped = batched.groupBy("source_file", "batch_no").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("source_row").alias("k"), F.col("record").alias("r")))).alias("items"),
-    )
+    ), {"ignoreNullFields": "false"})
+    batched = first.select(*stretch, F.floor((place - 1) / size).alias("_batch"), F.struct(F.col("source_row").alias("k"), record.alias("r")).alias("item"))
+    grouped = batched.groupBy(*stretch, "_batch").agg(F.array_sort(F.collect_list("item")).alias("items"))
     return grouped.select(
         "source_file",
-        "batch_no",
+        (F.col("_begun") + F.col("_batch") + 1).cast("int").alias("batch_no"),
         F.size("items").cast("int").alias("n_records"),
         F.col("items")[0]["k"].cast("long").alias("first_source_row"),
         F.element_at("items", -1)["k"].cast("long").alias("last_source_row"),
-        F.to_json(F.transform("items", lambda i: i["r"]), {"ignoreNullFields": "false"}).alias("body"),
+        F.concat(F.lit("["), F.array_join("items.r", ","), F.lit("]")).alias("body"),
     )
