@@ -66,7 +66,7 @@ def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows one transform run stored, written to a run-stamped snapshot."""
-    return read_snapshots(streamed_warehouse(spark, data_dir, "snapshot_silver")).drop("run_id", "first_id")
+    return read_snapshots(streamed_warehouse(spark, data_dir, "snapshot_silver")).drop("run_id", "first_id", "part")
 
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:

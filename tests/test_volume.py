@@ -26,3 +26,22 @@ def test_packing_counts_copies_once_and_moves_records_once(spark):
     assert len(moved) == 1
     got = {(b["source_file"], b["batch_no"]): [(r["source_row"], r["causa_acidente"]) for r in json.loads(b["body"])] for b in packed.collect()}
     assert got == {(f, i // 4 + 1): [(r, f"c{r}") for r in rs[i:i + 4]] for f, rs in places.items() for i in range(0, len(rs), 4)}
+
+
+def test_of_several_copies_the_earliest_decides_the_run(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from roadstar.plans.stages import store_silver
+    from roadstar.session import run_folder
+    from roadstar.warehouse import Warehouse
+
+    early, late = datetime(2020, 1, 1), datetime(2022, 1, 1)
+    rows = landed(spark, [("f.csv", 200_000, early, "first"), ("f.csv", 200_000, late, "copy"), ("f.csv", 3, late, "second")])
+    rows = rows.withColumn("data_inversa", F.lit("2020-01-01"))
+    wh = Warehouse(spark, run_folder(spark, "copies"))
+    assert store_silver(wh, rows, arrived=F.col("ingested_at") < F.lit(datetime(2021, 1, 1))).stored == 1
+    assert [store_silver(wh, rows).stored for _ in range(2)] == [1, 0]
+    got = [(r["id"], r["source_row"], r["causa_acidente"]) for r in wh.read("silver").orderBy("id").collect()]
+    assert got == [(1, 200_000, "first"), (2, 3, "second")]
