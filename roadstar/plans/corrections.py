@@ -20,7 +20,7 @@ from roadstar.operators.keys import assign_dense_keys
 from roadstar.operators.star import attach_keys, broadcast_if_small, project_fact
 from roadstar.plans.incremental import fact_natural_values
 from roadstar.plans.inputs import read_input
-from roadstar.plans.silver import landed_positions, silver_warehouse
+from roadstar.plans.silver import silver_warehouse
 from roadstar.plans.stages import (
     batch_files,
     extend_dimensions,
@@ -123,9 +123,10 @@ def restore_silver_from_snapshots(spark: SparkSession, data_dir: str) -> DataFra
     """Silver rebuilt from the snapshots of one transform run per year of landing, with that year."""
     lost = Warehouse(spark, run_folder(spark, "yearly-runs"))
     zone = spark.conf.get("spark.sql.session.timeZone")
-    landed = landed_positions(spark, data_dir).withColumn("_year", F.year(F.to_utc_timestamp("ingested_at", zone)))
-    for year in sorted(r[0] for r in landed.select("_year").distinct().collect()):  # a handful of years
-        transform_run(lost, landed.where(F.col("_year") == year), str(year))
+    landed = read_input(spark, data_dir, "accident_rows")
+    landing_year = F.year(F.to_utc_timestamp("ingested_at", zone))
+    for year in sorted(r[0] for r in landed.select(landing_year).distinct().collect()):  # a handful of years
+        transform_run(lost, landed, str(year), arrived=landing_year == year)
     restored = Warehouse(spark, run_folder(spark, "restored"))
     restore_silver(lost, restored)
     # The snapshot log alone tells which run each id belongs to.
