@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.model import EXPECTED_COLUMNS, RAW_VALUE_COLUMNS
-from roadstar.operators.cleaning import POSITION, distinct_positions
+from roadstar.operators.cleaning import POSITION, first_copies
 from roadstar.operators.keys import assign_dense_keys
 from roadstar.plans.inputs import read_input
 from roadstar.plans.stages import reject_rows
@@ -182,8 +182,7 @@ def land_rows(wh: Warehouse, rows: DataFrame) -> int:
     skipped. Returns the number of rows landed.
     """
     doc = F.to_json(F.struct(*RAW_VALUE_COLUMNS), {"ignoreNullFields": "false"})
-    docs = distinct_positions(rows).select(*POSITION, doc.alias("raw_data"), "ingested_at")
-    fresh = docs.join(wh.read("bronze").select(*POSITION), POSITION, "left_anti")
+    fresh = first_copies(rows.select(*POSITION, doc.alias("raw_data"), "ingested_at"), wh.read("bronze"))
     base = wh.max_value("bronze", "id")
     return wh.append("bronze", assign_dense_keys(fresh, POSITION, "id", base), sort_by=["id"])
 
