@@ -45,3 +45,9 @@ def test_of_several_copies_the_earliest_decides_the_run(spark):
     assert [store_silver(wh, rows).stored for _ in range(2)] == [1, 0]
     got = [(r["id"], r["source_row"], r["causa_acidente"]) for r in wh.read("silver").orderBy("id").collect()]
     assert got == [(1, 200_000, "first"), (2, 3, "second")]
+
+
+def test_stored_tables_are_packed_closely(spark):
+    from roadstar.session import stored
+
+    assert all(".zstd." in f for f in stored(spark.range(10), "packed").inputFiles())
