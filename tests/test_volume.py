@@ -47,6 +47,21 @@ def test_of_several_copies_the_earliest_decides_the_run(spark):
     assert got == [(1, 200_000, "first"), (2, 3, "second")]
 
 
+def test_members_are_counted_and_numbered_from_one_shuffle(spark, tmp_path):
+    from roadstar.model import LOCATION_ATTRIBUTES, LOCATION_KEY
+    from roadstar.operators.dimensions import DIM_LOCATION, new_members
+
+    columns = [*LOCATION_KEY, *LOCATION_ATTRIBUTES]
+    spark.range(9).selectExpr("id", *[f"cast(id % 3 as string) {c}" for c in columns]).write.parquet(str(tmp_path / "silver"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = new_members(spark.read.parquet(str(tmp_path / "silver")), None, DIM_LOCATION)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in plan
+
+
 def test_stored_tables_are_packed_closely(spark):
     from roadstar.session import stored
 
