@@ -62,6 +62,18 @@ def test_members_are_counted_and_numbered_from_one_shuffle(spark, tmp_path):
     assert "ReusedExchange" in plan
 
 
+def test_places_are_looked_up_last(spark):
+    from roadstar import model
+    from roadstar.operators.dimensions import DIMENSIONS
+    from roadstar.operators.star import attach_keys
+    from roadstar.warehouse import TABLE_SCHEMAS
+
+    dims = {d.table: spark.createDataFrame([], TABLE_SCHEMAS[d.table]) for d in DIMENSIONS}
+    keyed = attach_keys(spark.createDataFrame([], model.SILVER_SCHEMA), dims)
+    joins = [line for line in keyed._jdf.queryExecution().analyzed().toString().splitlines() if "Join LeftOuter" in line]
+    assert "municipio" in joins[0] and not any("municipio" in j for j in joins[1:])
+
+
 def test_stored_tables_are_packed_closely(spark):
     from roadstar.session import stored
 
