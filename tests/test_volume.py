@@ -47,6 +47,40 @@ def test_of_several_copies_the_earliest_decides_the_run(spark):
     assert got == [(1, 200_000, "first"), (2, 3, "second")]
 
 
+def test_joined_texts_come_apart_as_they_were(spark):
+    from roadstar.operators.cleaning import JOINED_TEXTS, join_texts, split_texts
+
+    # Made-up texts with control characters, which also tell joined texts apart.
+    values = [None, "", "São Paulo", "a\x1fb", "\x00", "\x1f"]
+    rows = [(i, *[values[(i + j) % 6 if i < 6 else 2 * (j % 2)] for j in range(len(JOINED_TEXTS))]) for i in range(8)]
+    df = spark.createDataFrame(rows, ", ".join(["n int", *[f"{c} string" for c in JOINED_TEXTS]]))
+    joined = join_texts(df)
+    assert {r["n"] for r in joined.where("_joined is not null").collect()} == {6, 7}
+    assert sorted(map(tuple, split_texts(joined).select(df.columns).collect())) == rows
+
+
+def test_large_tables_are_shuffled_into_more_partitions(spark, tmp_path, monkeypatch):
+    from roadstar import session
+
+    spark.range(50_000).write.parquet(str(tmp_path / "numbers"))
+    table = spark.read.parquet(str(tmp_path / "numbers"))
+    before = spark.conf.get(session.PARTITIONS, None)
+    monkeypatch.setattr(session, "PARTITION_BYTES", 4_000)
+    with session.write_settings(spark, table):
+        assert int(spark.conf.get(session.PARTITIONS)) > 8
+    assert spark.conf.get(session.PARTITIONS, None) == before
+
+
+def test_files_without_news_are_not_moved(spark):
+    from roadstar.operators.cleaning import with_news
+
+    schema = "source_file string, source_row long"
+    rows = spark.createDataFrame([("old.csv", 1), ("old.csv", 2), ("new.csv", 1), ("new.csv", 2), (None, 3), ("old.csv", None)], schema)
+    known = spark.createDataFrame([("old.csv", 1), ("old.csv", 2), ("new.csv", 1)], schema)
+    got = {tuple(r) for r in with_news(rows, known).collect()}
+    assert got == {("new.csv", 1), ("new.csv", 2), (None, 3), ("old.csv", None)}
+
+
 def test_members_are_counted_and_numbered_from_one_shuffle(spark, tmp_path):
     from roadstar.model import LOCATION_ATTRIBUTES, LOCATION_KEY
     from roadstar.operators.dimensions import DIM_LOCATION, new_members
