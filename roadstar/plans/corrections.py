@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.model import EXPECTED_COLUMNS
-from roadstar.operators.cleaning import NO_DATE, OK, OVERFLOW, POSITION, clean_records
+from roadstar.operators.cleaning import NO_DATE, OK, OVERFLOW, POSITION, clean_records, join_texts, split_texts
 from roadstar.operators.dimensions import DIMENSIONS
 from roadstar.operators.keys import assign_dense_keys
 from roadstar.operators.star import attach_keys, broadcast_if_small, project_fact
@@ -31,19 +31,19 @@ from roadstar.plans.stages import (
     transform_run,
 )
 from roadstar.plans.star import star_warehouse
-from roadstar.session import run_folder
+from roadstar.session import run_folder, write_settings
 from roadstar.warehouse import Warehouse
 
 
 # Corrected deliveries -------------------------------------------------------------
 
-def pending_corrections(wh: Warehouse, delivered: DataFrame, files: list[str]) -> DataFrame:
-    """The latest delivered row of each position, unless it or a later one was applied before."""
+def pending_corrections(wh: Warehouse, cleaned: DataFrame, files: list[str]) -> DataFrame:
+    """The latest delivered row of each position, cleaned, unless it or a later one was applied before."""
     latest = Window.partitionBy(*POSITION).orderBy(F.desc("delivered_at"))
-    newest = delivered.select(*POSITION, "delivered_at", *EXPECTED_COLUMNS).withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
+    newest = join_texts(cleaned).withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
     applied = wh.read_files("corrections", files).groupBy(*POSITION).agg(F.max("delivered_at").alias("_applied"))
     open_ = F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied"))
-    return newest.join(applied, POSITION, "left").where(open_).drop("_applied")
+    return split_texts(newest.join(applied, POSITION, "left").where(open_).drop("_applied"))
 
 
 def apply_corrections(wh: Warehouse, delivered: DataFrame) -> int:
@@ -64,7 +64,8 @@ def apply_corrections(wh: Warehouse, delivered: DataFrame) -> int:
     load_star(wh)  # rows of earlier runs get their facts first
     files = batch_files(delivered)
     scratch = wh.scratch("corrections")
-    clean_records(pending_corrections(wh, delivered, files)).write.parquet(f"{scratch}/cleaned")
+    rows = clean_records(delivered.select(*POSITION, "delivered_at", *EXPECTED_COLUMNS))
+    _write(pending_corrections(wh, rows, files), f"{scratch}/cleaned")
     cleaned = wh.spark.read.parquet(f"{scratch}/cleaned")
     files = batch_files(cleaned)
     if files:
@@ -74,16 +75,21 @@ def apply_corrections(wh: Warehouse, delivered: DataFrame) -> int:
     return n
 
 
+def _write(rows: DataFrame, folder: str) -> None:
+    with write_settings(rows.sparkSession, rows):
+        rows.write.parquet(folder, compression="zstd")
+
+
 def _replace_rows(wh: Warehouse, cleaned: DataFrame, files: list[str], folder: str) -> None:
     revision = time.time_ns()
     silver = wh.read_files("silver", files)
     ids = silver.select(*POSITION, "id")
-    good = cleaned.where(F.col("outcome") == OK).drop("outcome", "raw_record", "delivered_at")
+    good = join_texts(cleaned.where(F.col("outcome") == OK).drop("outcome", "raw_record", "delivered_at"))
     top = wh.max_value("silver", "id")
     fresh = assign_dense_keys(good.join(ids, POSITION, "left_anti"), POSITION, "id", top)
-    good.join(ids, POSITION).unionByName(fresh).withColumn("processed_at", F.current_timestamp()).write.parquet(folder)
+    _write(split_texts(good.join(ids, POSITION).unionByName(fresh)).withColumn("processed_at", F.current_timestamp()), folder)
     changed = wh.spark.read.parquet(folder)
-    kept = silver.join(cleaned.select(*POSITION), POSITION, "left_anti")
+    kept = split_texts(join_texts(silver).join(cleaned.select(*POSITION), POSITION, "left_anti"))
     wh.append("silver", kept.unionByName(changed), sort_by=["id"], revision=revision)
 
     extend_dimensions(wh, changed)
