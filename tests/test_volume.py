@@ -112,3 +112,34 @@ def test_stored_tables_are_packed_closely(spark):
     from roadstar.session import stored
 
     assert all(".zstd." in f for f in stored(spark.range(10), "packed").inputFiles())
+
+
+def test_places_are_matched_by_numbers_first(spark):
+    from roadstar import model
+    from roadstar.operators.star import lookup_location
+    from roadstar.warehouse import TABLE_SCHEMAS
+
+    # Made-up places, with nulls that match nulls.
+    places = [("PR", "A", "101", None), ("PR", None, "101", None), ("PR", "A", None, None), (None, "A", "101", None)]
+    silver = spark.createDataFrame([dict(zip(model.LOCATION_KEY, p), id=i) for i, p in enumerate(places)], model.SILVER_SCHEMA)
+    dim = spark.createDataFrame([dict(zip(model.LOCATION_KEY, p), sk_localizacao=i) for i, p in enumerate(places[:3])], TABLE_SCHEMAS["dim_localizacao"])
+    found = lookup_location(silver, dim.hint("merge"))
+    assert {r["id"]: r["sk_localizacao"] for r in found.collect()} == {0: 0, 1: 1, 2: 2, 3: None}
+    sorts = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line]
+    assert sorts and all("Sort [xxhash64(" in line for line in sorts)
+
+
+def test_texts_stay_joined_until_silver(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from roadstar.plans.stages import store_silver
+    from roadstar.session import run_folder
+    from roadstar.warehouse import Warehouse
+
+    columns = []
+    monkeypatch.setattr(Warehouse, "remove_scratch", lambda wh, path: columns.extend(wh.spark.read.parquet(path).columns))
+    rows = landed(spark, [("f.csv", 1, None, " a "), ("f.csv", 2, None, " É b\t")]).withColumn("data_inversa", F.lit("2020-01-01"))
+    wh = Warehouse(spark, run_folder(spark, "joined"))
+    store_silver(wh, rows)
+    assert "_joined" in columns and "causa_acidente" not in columns
+    assert [r["causa_acidente"] for r in wh.read("silver").orderBy("id").collect()] == ["a", "É b"]
